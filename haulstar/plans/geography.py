@@ -152,3 +152,96 @@ def assign_points_to_regions(points: DataFrame, id_col: str, lat_col: str, lng_c
     out = assign_nearest(located, lat_col, lng_col, regions, "region_id", "centroid_latitude",
                          "centroid_longitude", out_id="region_id", out_distance="distance_deg")
     return out.select(id_col, "region_id", "distance_deg")
+
+
+# ------------------------------------------------------------ reference SQL
+# Independent DuckDB SQL for the geography models, compared with the plans above in tests.
+
+PLACES_SQL = """
+SELECT *, printf('CTY%05d', CAST(row_number() OVER (ORDER BY place_id) - 1 AS BIGINT)) AS city_id
+FROM gazetteer
+WHERE (state_id IS NULL OR state_id NOT IN ('AK', 'HI', 'PR', 'VI', 'GU', 'MP', 'AS'))
+  AND lat IS NOT NULL AND lng IS NOT NULL AND population IS NOT NULL AND ranking IS NOT NULL
+"""
+
+CITIES_SQL = """
+SELECT p.city_id, p.city, p.city_ascii, p.state_id AS state, p.state_name, p.county_fips, p.county_name,
+       p.lat AS latitude, p.lng AS longitude, p.population, TRY_CAST(p.density AS DOUBLE) AS density,
+       coalesce(upper(p.military) = 'TRUE', false) AS military,
+       coalesce(upper(p.incorporated) = 'TRUE', false) AS incorporated,
+       p.timezone, p.ranking, n.region_id
+FROM places p
+JOIN (
+    SELECT city_id, region_id FROM (
+        SELECT p.city_id, r.region_id,
+               row_number() OVER (
+                   PARTITION BY p.city_id
+                   ORDER BY (p.lat - r.centroid_latitude) * (p.lat - r.centroid_latitude)
+                          + (p.lng - r.centroid_longitude) * (p.lng - r.centroid_longitude),
+                            r.region_id) AS rn
+        FROM places p CROSS JOIN regions r
+    ) WHERE rn = 1
+) n USING (city_id)
+"""
+
+CITY_ZIPS_MAP_SQL = r"""
+SELECT city_id, zip FROM (
+    SELECT city_id, unnest(string_split_regex(trim(zips), '\s+')) AS zip FROM places WHERE zips IS NOT NULL
+) WHERE zip <> ''
+"""
+
+LANES_SQL = """
+SELECT printf('LNE%05d', CAST(row_number() OVER (ORDER BY o.region_id, d.region_id) - 1 AS BIGINT)) AS lane_id,
+       o.region_id AS origin_region_id, d.region_id AS destination_region_id,
+       CASE WHEN o.region_id = d.region_id THEN 'local' ELSE 'over_the_road' END AS lane_type
+FROM regions o CROSS JOIN regions d
+"""
+
+EXACT_CITY_SQL = "SELECT city, state, arg_min(region_id, city_id) AS region_id FROM cities GROUP BY city, state"
+
+FOLDED_CITY_SQL = """
+SELECT lower(city) AS city_key, lower(state) AS state_key, min(city_id) AS city_id FROM cities GROUP BY 1, 2
+"""
+
+FACILITY_REGIONS_SQL = """
+SELECT f.*, e.region_id FROM facilities f LEFT JOIN exact_city e ON e.city = f.city AND e.state = f.state
+"""
+
+ROUTE_LANES_SQL = """
+SELECT r.*, l.lane_id
+FROM routes r
+LEFT JOIN exact_city o ON o.city = r.origin_city AND o.state = r.origin_state
+LEFT JOIN exact_city d ON d.city = r.destination_city AND d.state = r.destination_state
+LEFT JOIN lanes l ON l.origin_region_id = o.region_id AND l.destination_region_id = d.region_id
+"""
+
+GEOGRAPHY_VIEWS = [
+    ("places", PLACES_SQL), ("cities", CITIES_SQL), ("lanes", LANES_SQL), ("exact_city", EXACT_CITY_SQL),
+    ("folded_city", FOLDED_CITY_SQL), ("facility_regions", FACILITY_REGIONS_SQL),
+    ("route_lanes", ROUTE_LANES_SQL),
+]
+
+ASSIGNMENT_COVERAGE_SQL = """
+SELECT 'facilities' AS entity, count(region_id) AS assigned, count(*) AS total FROM facility_regions
+UNION ALL
+SELECT 'routes' AS entity, count(lane_id) AS assigned, count(*) AS total FROM route_lanes
+"""
+
+UNASSIGNED_ROUTES_SQL = """
+SELECT route_id, origin_city, origin_state, destination_city, destination_state
+FROM route_lanes WHERE lane_id IS NULL
+ORDER BY origin_state NULLS LAST, destination_state NULLS LAST, route_id
+"""
+
+NEAREST_FACILITY_REGION_SQL = """
+SELECT facility_id, region_id, sqrt(d2) AS distance_deg FROM (
+    SELECT f.facility_id, r.region_id,
+           (f.latitude - r.centroid_latitude) * (f.latitude - r.centroid_latitude)
+         + (f.longitude - r.centroid_longitude) * (f.longitude - r.centroid_longitude) AS d2,
+           row_number() OVER (PARTITION BY f.facility_id ORDER BY
+               (f.latitude - r.centroid_latitude) * (f.latitude - r.centroid_latitude)
+             + (f.longitude - r.centroid_longitude) * (f.longitude - r.centroid_longitude), r.region_id) AS rn
+    FROM facilities f CROSS JOIN regions r
+    WHERE f.latitude IS NOT NULL AND f.longitude IS NOT NULL
+) WHERE rn = 1
+"""

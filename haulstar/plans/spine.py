@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.functions.measures import effective_miles, flag_as_int, month_start, ratio, sum_if, total_revenue
+from haulstar.plans.sql_text import div, month
 from haulstar.plans.staging import driver_full_name
 
 SPINE_COLUMNS = [
@@ -119,3 +120,64 @@ def trip_base(spine: DataFrame, deliveries: DataFrame, fuel: DataFrame) -> DataF
     trip_id, so only the spine is shuffled for these joins.
     """
     return spine.join(deliveries, "trip_id", "left").join(fuel, "trip_id", "left")
+
+
+# ------------------------------------------------------------ reference SQL
+# Independent DuckDB SQL for the spine and rollups, compared with the plans above in tests.
+
+TRIPS_ENRICHED_SQL = f"""
+SELECT t.trip_id, t.load_id, t.driver_id, t.truck_id, t.trailer_id, l.customer_id, l.route_id, sr.lane_id,
+       sr.origin_city_id, sr.destination_city_id, ln.origin_region_id, ln.destination_region_id, ln.lane_type,
+       d.first_name || ' ' || d.last_name AS driver_full_name, d.cdl_class, d.years_experience,
+       d.home_terminal AS driver_home_terminal, d.employment_status = 'Terminated' AS is_terminated,
+       k.unit_number, k.make AS truck_make, k.model_year AS truck_model_year, k.fuel_type,
+       k.home_terminal AS truck_home_terminal,
+       c.customer_name, c.customer_type, c.credit_terms_days, c.primary_freight_type,
+       c.account_status = 'Active' AS is_active, c.annual_revenue_potential,
+       l.load_date, l.load_type, l.weight_lbs, l.pieces, l.booking_type, l.load_status, l.revenue,
+       l.fuel_surcharge, l.accessorial_charges,
+       sr.typical_distance_miles, sr.base_rate_per_mile, sr.fuel_surcharge_rate, sr.typical_transit_days,
+       t.dispatch_date, {month('t.dispatch_date')} AS dispatch_month,
+       t.actual_distance_miles, t.actual_duration_hours, t.fuel_gallons_used, t.average_mpg, t.idle_time_hours,
+       t.trip_status,
+       l.revenue + l.fuel_surcharge + l.accessorial_charges AS total_revenue,
+       {div('l.revenue + l.fuel_surcharge + l.accessorial_charges',
+            'coalesce(t.actual_distance_miles, sr.typical_distance_miles)')} AS revenue_per_mile,
+       t.actual_distance_miles - sr.typical_distance_miles AS distance_variance_miles
+FROM trips t
+JOIN loads l ON l.load_id = t.load_id
+JOIN stg_routes sr ON sr.route_id = l.route_id
+JOIN lanes ln ON ln.lane_id = sr.lane_id
+LEFT JOIN drivers d ON d.driver_id = t.driver_id
+LEFT JOIN trucks k ON k.truck_id = t.truck_id
+LEFT JOIN customers c ON c.customer_id = l.customer_id
+"""
+
+DELIVERY_ROLLUP_SQL = """
+SELECT trip_id,
+       CAST(sum(CASE WHEN event_type = 'Delivery' THEN CAST(on_time_flag AS BIGINT) END) AS BIGINT) AS deliveries_on_time,
+       count(*) FILTER (WHERE event_type = 'Delivery') AS total_deliveries,
+       CAST(sum(CASE WHEN event_type = 'Pickup' THEN CAST(on_time_flag AS BIGINT) END) AS BIGINT) AS pickups_on_time,
+       count(*) FILTER (WHERE event_type = 'Pickup') AS total_pickups,
+       CAST(sum(detention_minutes) AS BIGINT) AS total_detention_minutes
+FROM delivery_events WHERE trip_id IS NOT NULL GROUP BY trip_id
+"""
+
+FUEL_ROLLUP_SQL = """
+SELECT trip_id, count(*) AS fuel_stops, sum(total_cost) AS fuel_cost_total,
+       avg(price_per_gallon) AS fuel_cost_per_gallon_avg
+FROM fuel_purchases WHERE trip_id IS NOT NULL GROUP BY trip_id
+"""
+
+TRIP_BASE_SQL = """
+SELECT s.*, d.deliveries_on_time, d.total_deliveries, d.pickups_on_time, d.total_pickups,
+       d.total_detention_minutes, f.fuel_stops, f.fuel_cost_total, f.fuel_cost_per_gallon_avg
+FROM trips_enriched s
+LEFT JOIN delivery_rollup d ON d.trip_id = s.trip_id
+LEFT JOIN fuel_rollup f ON f.trip_id = s.trip_id
+"""
+
+SPINE_VIEWS = [
+    ("trips_enriched", TRIPS_ENRICHED_SQL), ("delivery_rollup", DELIVERY_ROLLUP_SQL),
+    ("fuel_rollup", FUEL_ROLLUP_SQL), ("trip_base", TRIP_BASE_SQL),
+]

@@ -93,3 +93,31 @@ def stg_routes(route_lanes: DataFrame, cities: DataFrame) -> DataFrame:
 
 def stg_regions(regions: DataFrame) -> DataFrame:
     return regions.select("region_id", "region_name", "centroid_latitude", "centroid_longitude")
+
+
+# ------------------------------------------------------------ reference SQL
+# Independent DuckDB SQL for the staged facilities and routes, compared with the plans above in tests.
+
+def _hour_sql(part: int) -> str:
+    return (f"CASE WHEN f.operating_hours = '24/7' THEN '00:00:00' ELSE strftime(try_strptime("
+            f"split_part(f.operating_hours, '-', {part}), '%I%p'), '%H:%M:%S') END")
+
+
+STG_FACILITIES_SQL = f"""
+SELECT f.facility_id, f.facility_name, f.facility_type, c.city_id, f.latitude, f.longitude, f.dock_doors,
+       {_hour_sql(1)} AS operating_hours_start,
+       {_hour_sql(2)} AS operating_hours_end,
+       f.region_id
+FROM facility_regions f
+JOIN folded_city c ON c.city_key = lower(f.city) AND c.state_key = lower(f.state)
+"""
+
+STG_ROUTES_SQL = """
+SELECT r.route_id, o.city_id AS origin_city_id, d.city_id AS destination_city_id, r.typical_distance_miles,
+       r.base_rate_per_mile, r.fuel_surcharge_rate, r.typical_transit_days, r.lane_id
+FROM route_lanes r
+JOIN folded_city o ON o.city_key = lower(r.origin_city) AND o.state_key = lower(r.origin_state)
+JOIN folded_city d ON d.city_key = lower(r.destination_city) AND d.state_key = lower(r.destination_state)
+"""
+
+STAGING_VIEWS = [("stg_facilities", STG_FACILITIES_SQL), ("stg_routes", STG_ROUTES_SQL)]
