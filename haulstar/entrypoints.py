@@ -19,11 +19,15 @@ from haulstar.sources.raw import RawSources
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
 
-def warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """The warehouse over the Parquet sources in ``sf_dir``, shared within a session."""
+def warehouse(spark: SparkSession, sf_dir: str, cache: bool = False) -> Warehouse:
+    """The warehouse over the Parquet sources in ``sf_dir``, shared within a session.
+
+    ``cache`` applies when the warehouse is first opened: it then persists the
+    shared tables, which pays off when many queries run in one session.
+    """
     key = (id(spark), sf_dir.rstrip("/"))
     if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse(RawSources(spark, sf_dir))
+        _WAREHOUSES[key] = Warehouse(RawSources(spark, sf_dir), cache=cache)
     return _WAREHOUSES[key]
 
 

@@ -1,10 +1,15 @@
 """Dense row numbers in key order without funnelling rows through one task.
 
-A global ``row_number()`` window moves every row to a single partition. Here
-the rows are range-partitioned and sorted on the key, each row gets its
-position inside its partition, and a per-partition offset (one row per
-partition, a table bounded by the partition count) is added back through a
-broadcast join.
+A global ``row_number()`` window moves every row to a single partition.
+Here the key range is cut into buckets at approximate quantiles (a list of
+``buckets - 1`` boundaries, bounded by the parameter), rows are numbered
+within their bucket by a window partitioned on the bucket, and each
+bucket's offset (the total size of the lower buckets, one row per bucket)
+is added back through a broadcast join.
+
+The bucket is a pure function of the key and the fixed boundary list, so
+the bucket sizes and the in-bucket positions always agree, also when a
+stage is recomputed after an executor loss.
 """
 
 from __future__ import annotations
@@ -12,42 +17,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstar.session import ensure_checkpoint_dir
+QUANTILE_ERROR = 0.001
 
-_POSITION_BITS = 33  # monotonically_increasing_id keeps the record index in the low 33 bits
 
-
-def number_in_order(df: DataFrame, order_col: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0, 1, 2, ... in ascending ``order_col`` (which must be unique).
-
-    The sorted, id-stamped rows are checkpointed once so that the
-    per-partition counts and the final numbering read the same materialized
-    partitions.
-    """
+def number_in_order(df: DataFrame, order_col: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``name`` = 0, 1, 2, ... in ascending numeric ``order_col`` (unique, non-NULL)."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stamped = (
-        df.repartitionByRange(n, F.col(order_col))
-        .sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .checkpoint(eager=True)
-    )
+    n = max(1, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds = sorted(set(df.approxQuantile(order_col, [i / n for i in range(1, n)], QUANTILE_ERROR))) if n > 1 else []
+    key = F.col(order_col)
+    if bounds:
+        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < key))
+    else:
+        bucket = F.lit(0)
+    keyed = df.withColumn("_bucket", bucket)
     offsets = (
-        stamped.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+        keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
         .withColumn(
             "_offset",
             F.coalesce(
-                F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select("_part", "_offset")
+        .select("_bucket", "_offset")
     )
+    positioned = keyed.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)) - 1)
     return (
-        stamped.join(F.broadcast(offsets), "_part")
+        positioned.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        .drop("_bucket", "_pos", "_offset")
     )

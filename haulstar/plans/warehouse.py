@@ -3,8 +3,8 @@
 ``Warehouse(sources)`` derives everything from the raw sources; reports take
 a warehouse and read the tables they need. Models are built once per
 warehouse object, so the eight-table trip spine and the two child rollups
-are shared by all four trip facts. With ``cache=True`` the trip base and the
-trip facts are persisted (memory, spilling to disk), which pays off when
+are shared by all four trip facts. With ``cache=True`` the cities and the
+trip base are persisted (memory, spilling to disk), which pays off when
 many reports run in one session; for scheduled builds the tables are
 stored instead (see ``haulstar.plans.jobs``).
 """
@@ -22,9 +22,10 @@ from haulstar.plans import dimensions as dims
 from haulstar.plans import facts, geography, spine, staging
 from haulstar.sources.raw import RawSources
 
-# Tables persisted when the warehouse caches: the shared trip base and the facts most reports read.
-_CACHED = {"trip_base", "fct_route_trips", "fct_driver_trips", "fct_fleet_trips", "fct_customer_trips",
-           "cities"}
+# Tables persisted when the warehouse caches: the cities and staged routes and facilities (read by
+# every geography model and dimension) and the
+# shared trip base, of which the four trip facts are cheap projections.
+_CACHED = {"cities", "stg_routes", "stg_facilities", "trip_base"}
 
 
 class Warehouse:
@@ -40,7 +41,9 @@ class Warehouse:
         if name not in self._built:
             df = build()
             if self.cache and name in _CACHED:
+                # Fill the cache once, before several branches of one plan can race to compute it.
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                df.count()
             self._built[name] = df
         return self._built[name]
 
