@@ -9,12 +9,16 @@ date.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from haulstar.plans import geography
+from haulstar.plans import geography, jobs
 from haulstar.plans.reports import customers, drivers, executive, facilities, fleet, operations, routes
 from haulstar.plans.warehouse import Warehouse
 from haulstar.sources.raw import RawSources
+from haulstar.sources.store import TableStore, default_root
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
@@ -31,6 +35,43 @@ def warehouse(spark: SparkSession, sf_dir: str, cache: bool = False) -> Warehous
     return _WAREHOUSES[key]
 
 
+def store_for(spark: SparkSession, sf_dir: str, job: str) -> TableStore:
+    """The table store of one job over one snapshot folder, inside the session's warehouse folder."""
+    folder = sf_dir.rstrip("/")
+    tag = f"{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
+    return TableStore(spark, f"{default_root(spark)}/{tag}/{job}")
+
+
+# ----------------------------------------------------------------------- jobs
+
+def ingest_raw_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every raw source with its declared schema; row counts per source and in total."""
+    return jobs.ingest_raw_sources(RawSources(spark, sf_dir), store_for(spark, sf_dir, "raw"))
+
+
+def validate_raw_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uniqueness, not-null, accepted-values and foreign-key checks of the raw sources."""
+    return jobs.validate_raw_sources(RawSources(spark, sf_dir))
+
+
+def build_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build and store the whole star schema; one row per stored table with its row count."""
+    return jobs.build_star_schema(RawSources(spark, sf_dir), store_for(spark, sf_dir, "star"))
+
+
+def publish_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register the stored marts as SQL views (building them first if no build is stored)."""
+    store = store_for(spark, sf_dir, "star")
+    if store.latest_run("fct_regions_summary") is None:
+        jobs.build_star_schema(RawSources(spark, sf_dir), store)
+    return jobs.publish_marts(spark, store)
+
+
+def build_geography(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store cities, ZIP codes, lanes and assigned facilities and routes; returns the cities."""
+    return jobs.build_geography(RawSources(spark, sf_dir), store_for(spark, sf_dir, "geography"))
+
+
 # ------------------------------------------------------------------ geography
 
 def build_cities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def substitute(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (typically the stored copy) for a model from now on."""
+        old = self._built.get(name)
+        if old is not None and self.cache and name in _CACHED:
+            old.unpersist()
+        self._built[name] = df
+
     def unpersist(self) -> None:
         for name, df in self._built.items():
             if name in _CACHED:
