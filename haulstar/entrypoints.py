@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulstar.plans import geography, jobs
+from haulstar.plans import clustering, geography, jobs
 from haulstar.plans.reports import customers, drivers, executive, facilities, fleet, operations, routes
 from haulstar.plans.warehouse import Warehouse
 from haulstar.sources.raw import RawSources
@@ -224,3 +224,53 @@ approx_facility_reach = _report(facilities.approx_facility_reach)
 monthly_detention = _report(operations.monthly_detention)
 fleet_mpg_trend = _report(operations.fleet_mpg_trend)
 fleet_idle_trend = _report(operations.fleet_idle_trend)
+
+
+# ----------------------------------------------------------- region discovery
+
+def _weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    wh = warehouse(spark, sf_dir)
+    return clustering.city_weights(wh.cities, wh.sources.facilities)
+
+
+def city_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clustering weight of every city from population, facility count and rank."""
+    return _weights(spark, sf_dir)
+
+
+def facility_city_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cities with facilities, heaviest first."""
+    return clustering.facility_city_weights(_weights(spark, sf_dir))
+
+
+def cluster_cities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every city in one of 15 weighted k-means clusters (best of 20 starts)."""
+    return clustering.cluster_cities(_weights(spark, sf_dir), warehouse(spark, sf_dir).cities)
+
+
+def cluster_inertia_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted inertia of the best clustering for k = 12 to 15."""
+    return clustering.cluster_inertia_sweep(_weights(spark, sf_dir), warehouse(spark, sf_dir).cities)
+
+
+def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """City count, weighted centre and three heaviest cities of each region."""
+    wh = warehouse(spark, sf_dir)
+    return clustering.cluster_profiles(wh.cities, _weights(spark, sf_dir))
+
+
+def discover_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Discover 15 regions and write them as a CSV file for the region loader; returns the regions.
+
+    The file goes to a new folder of the snapshot's ``regions`` store; the
+    returned rows are those read back through the region loader, plus the
+    city counts.
+    """
+    wh = warehouse(spark, sf_dir)
+    regions = clustering.discover_regions(_weights(spark, sf_dir), wh.cities).persist()
+    store = store_for(spark, sf_dir, "regions")
+    run = store.new_run()
+    clustering.export_regions_csv(regions, run.path("regions_csv"))
+    loaded = clustering.load_regions_csv(spark, run.path("regions_csv"))
+    return loaded.join(regions.select("region_id", "city_count"), "region_id").select(
+        "region_id", "region_name", "centroid_latitude", "centroid_longitude", "city_count", "top_cities")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from haulstar.plans import geography, spine, staging
+from haulstar.plans.clustering_sql import CLUSTER_SQL, CLUSTER_VIEWS
 from haulstar.plans.facts_sql import DIMENSION_VIEWS, FACT_VIEWS
 from haulstar.plans.reports.reports_sql import REPORT_SQL, REPORT_VIEWS
 from haulstar.plans.sql_text import compose
@@ -35,7 +36,7 @@ _MODEL_QUERIES.update({name: f"SELECT * FROM {name}" for name, _ in DIMENSION_VI
 
 def _views_needed(final: str) -> list[tuple[str, str]]:
     """The model chain, trimmed after the last view the final SELECT (transitively) needs."""
-    chain = MODEL_VIEWS + REPORT_VIEWS
+    chain = MODEL_VIEWS + REPORT_VIEWS + CLUSTER_VIEWS
     needed = {name for name, _ in chain if name in final}
     # walk backwards adding dependencies of needed views
     for name, sql in reversed(chain):
@@ -45,10 +46,10 @@ def _views_needed(final: str) -> list[tuple[str, str]]:
 
 
 def reference_sql(name: str, as_of: dt.date | None = None) -> str:
-    final = _MODEL_QUERIES.get(name) or REPORT_SQL[name]
+    final = _MODEL_QUERIES.get(name) or REPORT_SQL.get(name) or CLUSTER_SQL[name]
     text = compose(_views_needed(final), final)
     literal = f"DATE '{as_of.isoformat()}'" if as_of else "CURRENT_DATE"
     return text.replace("{as_of}", literal)
 
 
-REFERENCE_QUERIES = sorted(set(_MODEL_QUERIES) | set(REPORT_SQL))
+REFERENCE_QUERIES = sorted(set(_MODEL_QUERIES) | set(REPORT_SQL) | set(CLUSTER_SQL))

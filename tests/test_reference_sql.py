@@ -14,7 +14,7 @@ from haulstar.plans.compare import compare_rows, duckdb_connection, reference_ro
 from haulstar.plans.reference import REFERENCE_QUERIES, reference_sql
 from haulstar.plans.reports.reports_sql import REPORT_SQL
 
-ORDERED = {name for name, sql in REPORT_SQL.items() if "ORDER BY" in sql}
+ORDERED = {name for name, sql in REPORT_SQL.items() if "ORDER BY" in sql} | {"facility_city_weights"}
 QUERIES = {name: getattr(ep, name if name != "build_geography" else "build_cities") for name in REFERENCE_QUERIES}
 
 
