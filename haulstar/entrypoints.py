@@ -19,6 +19,7 @@ from haulstar.plans.reports import customers, drivers, executive, facilities, fl
 from haulstar.plans.warehouse import Warehouse
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore, default_root
+from haulstar.streaming import rollups
 
 _WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
 
@@ -274,3 +275,15 @@ def discover_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     loaded = clustering.load_regions_csv(spark, run.path("regions_csv"))
     return loaded.join(regions.select("region_id", "city_count"), "region_id").select(
         "region_id", "region_name", "centroid_latitude", "centroid_longitude", "city_count", "top_cities")
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_trip_fuel_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the fuel purchases of ``sf_dir`` into the stored per-trip fuel rollup and return it."""
+    return rollups.run_trip_fuel_rollup(spark, sf_dir, store_for(spark, sf_dir, "stream_trip_fuel").root)
+
+
+def stream_facility_detention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the delivery events of ``sf_dir`` into the stored per-facility detention totals and return them."""
+    return rollups.run_facility_detention(spark, sf_dir, store_for(spark, sf_dir, "stream_facility_detention").root)
