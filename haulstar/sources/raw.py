@@ -54,7 +54,6 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .schema(ordered)
         .csv(path)
         .select(*declared.fieldNames())
