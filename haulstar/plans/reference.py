@@ -12,6 +12,7 @@ import datetime as dt
 from haulstar.plans import geography, spine, staging
 from haulstar.plans.clustering_sql import CLUSTER_SQL, CLUSTER_VIEWS
 from haulstar.plans.facts_sql import DIMENSION_VIEWS, FACT_VIEWS
+from haulstar.plans.jobs_sql import JOB_SQL
 from haulstar.plans.reports.reports_sql import REPORT_SQL, REPORT_VIEWS
 from haulstar.plans.sql_text import compose
 from haulstar.streaming.rollups_sql import STREAM_SQL
@@ -47,10 +48,10 @@ def _views_needed(final: str) -> list[tuple[str, str]]:
 
 
 def reference_sql(name: str, as_of: dt.date | None = None) -> str:
-    final = _MODEL_QUERIES.get(name) or REPORT_SQL.get(name) or CLUSTER_SQL.get(name) or STREAM_SQL[name]
+    final = _MODEL_QUERIES.get(name) or REPORT_SQL.get(name) or CLUSTER_SQL.get(name) or STREAM_SQL.get(name) or JOB_SQL[name]
     text = compose(_views_needed(final), final)
     literal = f"DATE '{as_of.isoformat()}'" if as_of else "CURRENT_DATE"
     return text.replace("{as_of}", literal)
 
 
-REFERENCE_QUERIES = sorted(set(_MODEL_QUERIES) | set(REPORT_SQL) | set(CLUSTER_SQL) | set(STREAM_SQL))
+REFERENCE_QUERIES = sorted(set(_MODEL_QUERIES) | set(REPORT_SQL) | set(CLUSTER_SQL) | set(STREAM_SQL) | set(JOB_SQL))
