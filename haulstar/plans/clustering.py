@@ -54,30 +54,62 @@ def _centers_array(centers) -> Column:
                      for i, c in enumerate(centers)])
 
 
-def weighted_inertia(points: DataFrame, centers) -> float:
-    """Sum over points of weight × squared planar distance to the nearest center."""
+def weighted_inertia(points: DataFrame, centers) -> tuple[float, int]:
+    """Sum over points of weight × squared planar distance to the nearest center, and the number of
+    centers that are nearest to at least one point (one pass)."""
     best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
-    return points.agg(F.sum(F.col("weight") * best["d2"]).alias("inertia")).collect()[0]["inertia"]
+    row = points.agg(F.sum(F.col("weight") * best["d2"]).alias("inertia"),
+                     F.count_distinct(best["id"]).alias("used")).collect()[0]
+    return row["inertia"], row["used"]
 
 
 def best_kmeans(points: DataFrame, k: int, starts: int = 20, max_iter: int = 100, parallelism: int = 4):
     """Fit weighted k-means from ``starts`` seeds (concurrently) and keep the lowest weighted inertia.
 
-    Returns (centers, inertia). Each fit is a distributed MLlib job; the
-    centers (k pairs of numbers) are the only thing returned to the driver.
+    Starts that leave a cluster without members lose to starts that use all
+    k clusters. Returns (centers, inertia). Each fit is a distributed MLlib
+    job; the centers (k pairs of numbers) are the only thing returned to the
+    driver.
     """
     def fit(seed: int):
         model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=max_iter, tol=0.0,
                        featuresCol="features").fit(points)
         centers = [tuple(c) for c in model.clusterCenters()]
-        return weighted_inertia(points, centers), seed, centers
+        inertia, used = weighted_inertia(points, centers)
+        return used < len(centers), inertia, seed, centers
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(fit, range(starts)))
-    inertia, _, centers = min(results, key=lambda r: (r[0], r[1]))
+    _, inertia, _, centers = min(results, key=lambda r: (r[0], r[1], r[2]))
     return centers, inertia
 
 
+def refine(points: DataFrame, centers, max_rounds: int = 20, tolerance: float = 1e-12):
+    """Lloyd rounds until the centers are the weighted means of their own members.
+
+    Each round is one aggregation returning k rows. After MLlib has
+    converged this confirms the fit in one round; it also settles a fit
+    that stopped at its iteration limit, so the final clustering satisfies
+    both laws: every centroid is its members' weighted mean, and every
+    point is nearest to its own centroid.
+    """
+    centers = [tuple(c) for c in centers]
+    for _ in range(max_rounds):
+        best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
+        means = points.groupBy(best["id"].alias("c")).agg(
+            (F.sum(F.col("weight") * F.col("latitude")) / F.sum("weight")).alias("lat"),
+            (F.sum(F.col("weight") * F.col("longitude")) / F.sum("weight")).alias("lng"),
+        ).collect()
+        moved = list(centers)
+        for r in means:
+            moved[r["c"]] = (r["lat"], r["lng"])
+        shift = max(abs(a - b) for old, new in zip(centers, moved) for a, b in zip(old, new))
+        centers = moved
+        if shift <= tolerance:
+            break
+    return centers
+
+
 def assign_clusters(points: DataFrame, centers) -> DataFrame:
     """Each point's nearest center, then clusters renumbered by centroid and centroids recomputed.
 
@@ -98,7 +130,7 @@ def cluster_cities(weights: DataFrame, cities: DataFrame, k: int = 15, starts: i
     """Every city with its cluster (0..k-1) and the cluster's unrounded weighted centroid."""
     points = _features(weights, cities).persist(StorageLevel.MEMORY_AND_DISK)
     centers, _ = best_kmeans(points, k, starts)
-    out = assign_clusters(points, centers).select(
+    out = assign_clusters(points, refine(points, centers)).select(
         "city_id", "weight", "cluster", "centroid_latitude", "centroid_longitude")
     return out
 
