@@ -47,6 +47,17 @@ class Warehouse:
             self._built[name] = df
         return self._built[name]
 
+    @classmethod
+    def from_store(cls, sources: RawSources, store, as_of: dt.date | str | None = None) -> "Warehouse":
+        """A warehouse whose marts and staged tables are the stored copies of the newest committed build.
+
+        Reports then read stored facts (month-partitioned where large)
+        instead of recomputing them from the raw sources.
+        """
+        stored = {name: store.read(name) for name in MARTS + ["stg_facilities", "stg_routes"]}
+        stored["trips_enriched"] = store.read("int_trips_enriched")
+        return cls(sources, as_of=as_of, tables=stored)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 

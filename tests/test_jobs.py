@@ -12,6 +12,7 @@ from haulstar.operators.quality import check_accepted_values, check_not_null, ch
 from haulstar.plans import jobs
 from haulstar.plans.compare import compare_rows, spark_rows
 from haulstar.plans.refresh import changed_trip_ids, refresh_route_trips
+from haulstar.plans.reports import customers
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources, SchemaMismatch
 from haulstar.sources.schemas import RAW_SCHEMAS
@@ -77,6 +78,9 @@ def test_star_schema_build_and_publish(spark, data_dir, scratch_dir):
     assert spark.table("fct_route_trips").columns == wh.fct_route_trips.columns
     got = spark_rows(spark.sql("SELECT * FROM fct_lanes_summary"))
     assert compare_rows(got, spark_rows(wh.fct_lanes_summary)) == []
+    stored = Warehouse.from_store(src, store, as_of="2025-06-30")
+    assert compare_rows(spark_rows(customers.customer_profitability(stored)),
+                        spark_rows(customers.customer_profitability(wh))) == []
 
 
 def _split_table(spark, data_dir, name, folder, parts):
