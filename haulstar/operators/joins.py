@@ -1,0 +1,20 @@
+"""Join helpers: broadcasting a side only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Master tables (drivers, trucks, customers, routes) grow with the fleet and the customer base, not with
+# trip volume. Up to this many rows they are broadcast, so the trip spine is not reshuffled once per
+# dimension key; beyond it the join is left to a shuffle join, with adaptive skew handling.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is taken once when the plan is built (for a projection of
+    a Parquet table Spark answers it from file metadata).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

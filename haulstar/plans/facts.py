@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.config import OVER_THE_ROAD
+from haulstar.operators.joins import broadcast_if_small
 from haulstar.functions.measures import (
     days_between,
     detention_cost,
@@ -234,7 +235,8 @@ MAINTENANCE_COLUMNS = [
 def fct_truck_maintenance(maintenance_records: DataFrame, trucks: DataFrame,
                           trucks_summary: DataFrame) -> DataFrame:
     """Each service event of a known truck, with cost per downtime hour and revenue lost while down."""
-    truck_cols = trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal")
+    truck_cols = broadcast_if_small(
+        trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal"))
     daily = trucks_summary.select("truck_id", "avg_daily_revenue")
     return (
         maintenance_records.join(truck_cols, "truck_id", "inner")
@@ -272,7 +274,8 @@ def fct_fleet_monthly(fleet_trips: DataFrame, truck_maintenance: DataFrame, truc
         F.sum("downtime_hours").alias("total_downtime_hours"),
         F.sum("opportunity_cost").alias("total_opportunity_cost"),
     )
-    truck_cols = trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal")
+    truck_cols = broadcast_if_small(
+        trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal"))
     return (
         trip_side.join(maintenance_side, ["truck_id", "month"], "full")
         .join(truck_cols, "truck_id", "left")

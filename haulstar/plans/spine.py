@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.functions.measures import effective_miles, flag_as_int, month_start, ratio, sum_if, total_revenue
+from haulstar.operators.joins import broadcast_if_small
 from haulstar.plans.sql_text import div, month
 from haulstar.plans.staging import driver_full_name
 
@@ -40,10 +41,11 @@ def trips_enriched(trips: DataFrame, loads: DataFrame, stg_routes: DataFrame, la
     """One wide row per trip (a repeated trip row stays repeated).
 
     trips ⋈ loads is the one large-to-large join (shuffled on load_id, a
-    unique key). Lanes are k² rows and broadcast; routes, drivers, trucks and
-    customers are master tables that adaptive execution broadcasts when their
-    measured size allows and otherwise joins by shuffle, splitting hot keys
-    with skew-join handling.
+    unique key). Lanes are k² rows and broadcast. Routes, drivers, trucks and
+    customers are master tables, broadcast when their counted size is within
+    the bound, so the spine is not reshuffled per dimension key; above it
+    they fall back to shuffle joins with adaptive skew splitting (NULL and
+    hot keys).
     """
     load_cols = loads.select(
         "load_id", "customer_id", "route_id", "load_date", "load_type", "weight_lbs", "pieces",
@@ -66,11 +68,11 @@ def trips_enriched(trips: DataFrame, loads: DataFrame, stg_routes: DataFrame, la
 
     joined = (
         trips.join(load_cols, "load_id", "inner")
-        .join(route_cols, "route_id", "inner")
+        .join(broadcast_if_small(route_cols), "route_id", "inner")
         .join(lane_cols, "lane_id", "inner")
-        .join(driver_cols, "driver_id", "left")
-        .join(truck_cols, "truck_id", "left")
-        .join(customer_cols, "customer_id", "left")
+        .join(broadcast_if_small(driver_cols), "driver_id", "left")
+        .join(broadcast_if_small(truck_cols), "truck_id", "left")
+        .join(broadcast_if_small(customer_cols), "customer_id", "left")
     )
     return (
         joined
