@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulstar import entrypoints as ep
-from haulstar.plans import clustering
+from haulstar.plans import clustering, geography
 from haulstar.plans.reports import customers, executive, facilities
-from haulstar.plans.warehouse import MARTS
+from haulstar.plans.warehouse import MARTS, Warehouse
+from haulstar.sources.raw import RawSources
 
 
 def _plan(df) -> str:
@@ -53,6 +54,27 @@ def test_weighted_kmeans_laws(spark):
     assert centres[heavy_cluster][0] > 31.0  # the heavy point moves its centre towards itself
 
 
+def test_discovered_regions_obey_the_laws_and_feed_the_geography_build(spark, data_dir, scratch_dir):
+    wh = ep.warehouse(spark, f"{data_dir}/sf0.001")
+    weights = clustering.city_weights(wh.cities, wh.sources.facilities)
+    clustered = {r["city_id"]: r.asDict() for r in clustering.cluster_cities(weights, wh.cities, k=15, starts=3).collect()}
+    coords = {r["city_id"]: (r["latitude"], r["longitude"]) for r in wh.cities.collect()}
+    centres = {r["cluster"]: (r["centroid_latitude"], r["centroid_longitude"]) for r in clustered.values()}
+    assert sorted(centres) == list(range(15))
+    for cid, r in clustered.items():
+        lat, lng = coords[cid]
+        own = (lat - r["centroid_latitude"]) ** 2 + (lng - r["centroid_longitude"]) ** 2
+        assert all(own <= (lat - a) ** 2 + (lng - b) ** 2 + 1e-9 for a, b in centres.values())
+
+    regions = clustering.discover_regions(weights, wh.cities, k=15, starts=3)
+    clustering.export_regions_csv(regions, f"{scratch_dir}/regions")
+    loaded = clustering.load_regions_csv(spark, f"{scratch_dir}/regions")
+    assert loaded.count() == 15 and {r["region_name"] for r in loaded.collect()} == {""}
+    rebuilt = geography.build_cities(wh.sources.gazetteer, loaded)
+    assert rebuilt.filter(F.col("region_id").isNull()).count() == 0
+    assert rebuilt.select("region_id").distinct().count() == 15
+
+
 def test_approximate_reach_is_within_five_percent(wh):
     approx = {r["facility_id"]: r for r in facilities.approx_facility_reach(wh).collect()}
     exact = {r["facility_id"]: r for r in wh.fct_facilities_summary.collect()}
@@ -104,6 +126,19 @@ def test_worst_customers_use_a_bounded_broadcast(wh):
     assert "BroadcastExchange" in plan
 
 
+def test_spine_shuffles_only_on_load_and_trip_keys_when_nothing_is_auto_broadcast(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(Warehouse(RawSources(spark, f"{data_dir}/sf0.001")).trips_enriched)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    keys = {k for k in ("driver_id", "truck_id", "customer_id", "route_id") if any(f"[{k}#" in j for j in joins)}
+    assert keys == set()
+    assert any("[load_id#" in j for j in joins)
+
+
 def test_group_top_k_is_limited_before_the_shuffle(wh):
     weights = clustering.city_weights(wh.cities, wh.sources.facilities)
     assert "WindowGroupLimit" in _plan(clustering.cluster_profiles(wh.cities, weights))
