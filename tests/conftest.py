@@ -25,7 +25,8 @@ def spark():
     session = build_session(
         "local[4]", app_name="haulstar-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+               "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+               "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
