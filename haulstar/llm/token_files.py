@@ -19,6 +19,7 @@ kept. Rows that repeat a doc_id are all written.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,9 +36,15 @@ BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 18
 CHUNK_TYPE = "shard int, chunk int, start long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 _BATCH_CHARS = 1 << 20
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 #: A space that is inside or ends a run of white space; elsewhere a byte-level tokenizer always parts at a space.
 _JOINED_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Latin letters, perhaps with a full stop or comma; such a tokenizer parts the two and nothing else.
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+#: Byte-level vocabularies write visible Latin-1 characters as they are, and the other bytes from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: 256 + n for n, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+_SPACE = chr(_WRITTEN[32])
 
 
 class TextEncoder:
@@ -50,16 +57,31 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.stops = {stop: self.whole(stop) for stop in ("", ".", ",")}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode([f" {w}" for w in words], is_pretokenized=True, add_special_tokens=False)
+    def _merge(self, part: str) -> bytes:
+        """Ids of a part that the tokenizer wouldn't split before merging."""
+        written = f"{_SPACE}{part[1:]}" if part.isascii() else part.encode().decode("latin-1").translate(_WRITTEN)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of each word with a space before it."""
+        known, others = self.known, []
+        for word in words:
+            if latin := _LATIN_WORD.fullmatch(word):
+                letters, stop = latin.groups()
+                known[word] = (known.get(letters) or self._merge(f" {letters}")) + self.stops[stop]
+            else:
+                others.append(word)
+        found = self.tokenizer.encode([f" {w}" for w in others], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        cuts = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(words) + 1))).tolist()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        cuts = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(others) + 1))).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(others, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -68,7 +90,7 @@ class TextEncoder:
         parts = [None if _JOINED_SPACE.search(t) else t.split(" ") for t in texts]
         new = set().union(*(p[1:] for p in parts if p)).difference(self.known)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return [self.whole(t) if p is None else self.whole(p[0]) + b"".join(map(self.known.__getitem__, p[1:]))
                 for t, p in zip(texts, parts)]
 

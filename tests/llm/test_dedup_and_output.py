@@ -184,8 +184,8 @@ def test_planes_round_trip():
 
 def test_cached_words_encode_like_whole_texts():
     rng = random.Random(10)
-    pieces = ["a", "don't", "Ünï", " ", "  ", "\n", "\t", "\u00a0", "12", "!!", "<|endoftext|>", "😀", "word", "\r\n", "\x1c", "\u2028", "\x85"]
-    texts = ["", " ", "a ", " a"] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))) for _ in range(5000)]
+    pieces = ["a", "don't", "Ünï", " ", "  ", "\n", "\t", "\u00a0", "12", "!!", "<|endoftext|>", "😀", "word", "\r\n", "\x1c", "\u2028", "\x85", "Größe,", "été.", "É×", "ª", ",.", "Ǆ"]
+    texts = ["", " ", "a ", " a"] + ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 12))) for _ in range(8000)]
     with open(TOKENIZER, encoding="utf-8") as file:
         encoder = TextEncoder(file.read())
     plain = Tokenizer.from_file(TOKENIZER)
