@@ -11,15 +11,11 @@ import argparse
 import sys
 
 from haulstar import entrypoints as ep
-from haulstar.plans.compare import compare_rows, duckdb_connection, reference_rows, spark_rows
-from haulstar.plans.reference import REFERENCE_QUERIES, reference_sql
 from haulstar.session import build_session
 
-_ALIASES = {"build_geography": "build_cities"}
-
 
 def _query(name: str):
-    fn = getattr(ep, _ALIASES.get(name, name), None)
+    fn = getattr(ep, name, None)
     if fn is None or not callable(fn):
         raise SystemExit(f"unknown query {name!r}")
     return fn
@@ -48,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
+    # Only the check needs DuckDB, which clusters may lack.
+    from haulstar.plans.compare import compare_rows, duckdb_connection, reference_rows, spark_rows
+    from haulstar.plans.reference import REFERENCE_QUERIES, reference_sql
+
     con = duckdb_connection(args.folder)
     failed = 0
     for name in args.queries or REFERENCE_QUERIES:

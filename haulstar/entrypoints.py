@@ -9,28 +9,29 @@ date.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstar.plans import clustering, geography, jobs
-from haulstar.plans.reports import customers, drivers, executive, facilities, fleet, operations, routes
+from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety
 from haulstar.plans.warehouse import Warehouse
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore, default_root
 from haulstar.streaming import rollups
 
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, dt.date], Warehouse] = {}
 
 
 def warehouse(spark: SparkSession, sf_dir: str, cache: bool = False) -> Warehouse:
-    """The warehouse over the Parquet sources in ``sf_dir``, shared within a session.
+    """The warehouse over the Parquet sources in ``sf_dir``, shared within a session and day.
 
     ``cache`` applies when the warehouse is first opened: it then persists the
     shared tables, which pays off when many queries run in one session.
     """
-    key = (id(spark), sf_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), dt.date.today())
     if key not in _WAREHOUSES:
         _WAREHOUSES[key] = Warehouse(RawSources(spark, sf_dir), cache=cache)
     return _WAREHOUSES[key]
@@ -143,6 +144,7 @@ fct_customer_monthly = _table("fct_customer_monthly")
 fct_drivers_summary = _table("fct_drivers_summary")
 fct_trucks_summary = _table("fct_trucks_summary")
 fct_trailers_summary = _table("fct_trailers_summary")
+dim_trailers = _table("dim_trailers")
 fct_customers_summary = _table("fct_customers_summary")
 fct_routes_summary = _table("fct_routes_summary")
 fct_lanes_summary = _table("fct_lanes_summary")
@@ -150,6 +152,17 @@ fct_facilities_summary = _table("fct_facilities_summary")
 fct_regions_summary = _table("fct_regions_summary")
 
 
+def stg_safety_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Safety incidents with their declared types."""
+    return RawSources(spark, sf_dir).safety_incidents
+
+
+def stg_monthly_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The carrier's monthly exports of drivers and trucks in one table; measures of the other kind are NULL."""
+    sources = RawSources(spark, sf_dir)
+    return sources.driver_monthly_metrics.unionByName(sources.truck_utilization_metrics, allowMissingColumns=True)
+
+
 # -------------------------------------------------------------------- reports
 
 def _report(fn):
@@ -188,6 +201,15 @@ age_maintenance = _report(fleet.age_maintenance)
 top_trucks_by_spend = _report(fleet.top_trucks_by_spend)
 maintenance_cost_per_mile = _report(fleet.maintenance_cost_per_mile)
 
+trailer_rankings = _report(fleet.trailer_rankings)
+trailer_type_revenue = _report(fleet.trailer_type_revenue)
+
+driver_safety_record = _report(safety.driver_safety_record)
+incident_by_terminal = _report(safety.incident_by_terminal)
+
+trips_left_out = _report(audit.trips_left_out)
+reconcile_monthly_metrics = _report(audit.reconcile_monthly_metrics)
+
 lane_rankings = _report(routes.lane_rankings)
 lane_type_monthly = _report(routes.lane_type_monthly)
 route_summary = _report(routes.route_summary)
@@ -277,6 +299,15 @@ def discover_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
         "region_id", "region_name", "centroid_latitude", "centroid_longitude", "city_count", "top_cities")
 
 
+def redraw_regions(spark: SparkSession, sf_dir: str, k: int = 15, starts: int = 20) -> DataFrame:
+    """Freight, cities and facilities that k newly discovered regions would have in place of the given ones."""
+    wh = warehouse(spark, sf_dir)
+    run = store_for(spark, sf_dir, "redrawn_regions").new_run()
+    clustering.export_regions_csv(clustering.discover_regions(_weights(spark, sf_dir), wh.cities, k, starts), run.path("regions_csv"))
+    redrawn = Warehouse(wh.sources.with_tables(regions=clustering.load_regions_csv(spark, run.path("regions_csv"))), as_of=wh.as_of)
+    return routes.region_freight(redrawn)
+
+
 # ------------------------------------------------------------------ streaming
 
 def stream_trip_fuel_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

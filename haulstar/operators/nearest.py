@@ -10,26 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CENTROIDS = 10_000
-
 
 def centroid_array(centroids: DataFrame, id_col: str, lat_col: str, lng_col: str) -> Column:
     """A scalar column holding all centroids as ``array<struct<id, lat, lng>>``.
 
-    Fails the query instead of shipping an unbounded array when the centroid
-    table is larger than ``MAX_CENTROIDS`` rows.
+    It has one entry per region, however many points there are.
     """
-    packed = centroids.select(
-        F.when(
-            F.count(F.lit(1)) <= MAX_CENTROIDS,
-            F.collect_list(F.struct(
-                F.col(id_col).alias("id"),
-                F.col(lat_col).cast("double").alias("lat"),
-                F.col(lng_col).cast("double").alias("lng"),
-            )),
-        ).otherwise(F.raise_error(F.lit(f"more than {MAX_CENTROIDS} centroids")))
-        .alias("centroids")
-    )
+    packed = centroids.select(F.collect_list(F.struct(
+        F.col(id_col).alias("id"),
+        F.col(lat_col).cast("double").alias("lat"),
+        F.col(lng_col).cast("double").alias("lng"),
+    )).alias("centroids"))
     return packed.scalar()
 
 

@@ -24,7 +24,7 @@ def _result(check: str, table: str, column: str, checked, violations) -> list:
 def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     """Distinct non-NULL values that occur in more than one row."""
     per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(*_result("unique", table, column, F.sum("_n"),
+    return per_key.agg(*_result("unique", table, column, F.coalesce(F.sum("_n"), F.lit(0)),
                                 F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1))))
 
 
@@ -53,10 +53,12 @@ def check_accepted_values(df: DataFrame, table: str, column: str, values: Iterab
 def check_relationship(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Non-NULL child rows whose key has no parent row.
 
-    The parent keys are made distinct first, so the left join never
-    multiplies child rows.
+    Child rows are counted per key first, so a key or NULL that many rows
+    share reaches the join as one row.
     """
     keys = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
-    joined = child.select(column).join(keys, F.col(column) == F.col("_parent_key"), "left")
+    counted = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(keys, F.col(column) == F.col("_parent_key"), "left")
     orphan = F.col(column).isNotNull() & F.col("_parent_key").isNull()
-    return joined.agg(*_result("relationship", table, column, F.count(F.lit(1)), F.count_if(orphan)))
+    return joined.agg(*_result("relationship", table, column, F.coalesce(F.sum("_n"), F.lit(0)),
+                               F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0))))

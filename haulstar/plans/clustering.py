@@ -84,17 +84,18 @@ def best_kmeans(points: DataFrame, k: int, starts: int = 20, max_iter: int = 100
     return centers, inertia
 
 
-def refine(points: DataFrame, centers, max_rounds: int = 20, tolerance: float = 1e-12):
+def refine(points: DataFrame, centers, tolerance: float = 1e-12):
     """Lloyd rounds until the centers are the weighted means of their own members.
 
-    Each round is one aggregation returning k rows. After MLlib has
+    Each round is one aggregation returning k rows. No round raises the
+    weighted inertia, so the rounds come to an end. After MLlib has
     converged this confirms the fit in one round; it also settles a fit
     that stopped at its iteration limit, so the final clustering satisfies
     both laws: every centroid is its members' weighted mean, and every
     point is nearest to its own centroid.
     """
     centers = [tuple(c) for c in centers]
-    for _ in range(max_rounds):
+    while True:
         best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
         means = points.groupBy(best["id"].alias("c")).agg(
             (F.sum(F.col("weight") * F.col("latitude")) / F.sum("weight")).alias("lat"),
@@ -106,8 +107,7 @@ def refine(points: DataFrame, centers, max_rounds: int = 20, tolerance: float =
         shift = max(abs(a - b) for old, new in zip(centers, moved) for a, b in zip(old, new))
         centers = moved
         if shift <= tolerance:
-            break
-    return centers
+            return centers
 
 
 def assign_clusters(points: DataFrame, centers) -> DataFrame:

@@ -15,14 +15,14 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.schemas import ALL_SCHEMAS
 
 
 def duckdb_connection(folder: str, tables: list[str] | None = None) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with each raw Parquet table as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in tables or list(RAW_SCHEMAS):
+    for name in tables or list(ALL_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder.rstrip('/')}/{name}.parquet')")
     return con
 

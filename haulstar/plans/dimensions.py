@@ -30,6 +30,10 @@ def dim_trucks(trucks: DataFrame, as_of: dt.date) -> DataFrame:
     return trucks.withColumn("age_years", (F.lit(as_of.year) - F.col("model_year")).cast("long"))
 
 
+def dim_trailers(trailers: DataFrame, as_of: dt.date) -> DataFrame:
+    return trailers.withColumn("age_years", (F.lit(as_of.year) - F.col("model_year")).cast("long"))
+
+
 def dim_customers(customers: DataFrame, as_of: dt.date) -> DataFrame:
     return stg_customers(customers).withColumn(
         "contract_tenure_years", year_span(F.lit(as_of), "contract_start_date"))
@@ -67,7 +71,7 @@ def dim_facilities(stg_facilities: DataFrame, cities: DataFrame, regions: DataFr
 
 def dim_routes(stg_routes: DataFrame, lanes: DataFrame, cities: DataFrame, regions: DataFrame) -> DataFrame:
     """Staged routes with lane type and both ends' cities and regions; routes without a lane drop out."""
-    lane_cols = F.broadcast(lanes.select("lane_id", "lane_type", "origin_region_id", "destination_region_id"))
+    lane_cols = lanes.select("lane_id", "lane_type", "origin_region_id", "destination_region_id")
     oc = cities.select(F.col("city_id").alias("origin_city_id"), F.col("city").alias("origin_city"),
                        F.col("state").alias("origin_state"))
     dc = cities.select(F.col("city_id").alias("destination_city_id"), F.col("city").alias("destination_city"),

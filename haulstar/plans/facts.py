@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.config import OVER_THE_ROAD
-from haulstar.operators.joins import broadcast_if_small
 from haulstar.functions.measures import (
     days_between,
     detention_cost,
@@ -235,8 +234,7 @@ MAINTENANCE_COLUMNS = [
 def fct_truck_maintenance(maintenance_records: DataFrame, trucks: DataFrame,
                           trucks_summary: DataFrame) -> DataFrame:
     """Each service event of a known truck, with cost per downtime hour and revenue lost while down."""
-    truck_cols = broadcast_if_small(
-        trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal"))
+    truck_cols = trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal")
     daily = trucks_summary.select("truck_id", "avg_daily_revenue")
     return (
         maintenance_records.join(truck_cols, "truck_id", "inner")
@@ -274,8 +272,7 @@ def fct_fleet_monthly(fleet_trips: DataFrame, truck_maintenance: DataFrame, truc
         F.sum("downtime_hours").alias("total_downtime_hours"),
         F.sum("opportunity_cost").alias("total_opportunity_cost"),
     )
-    truck_cols = broadcast_if_small(
-        trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal"))
+    truck_cols = trucks.select("truck_id", "unit_number", "make", "model_year", "fuel_type", "home_terminal")
     return (
         trip_side.join(maintenance_side, ["truck_id", "month"], "full")
         .join(truck_cols, "truck_id", "left")
@@ -286,23 +283,26 @@ def fct_fleet_monthly(fleet_trips: DataFrame, truck_maintenance: DataFrame, truc
     )
 
 
-def fct_trailers_summary(fleet_trips: DataFrame) -> DataFrame:
-    """Lifetime totals per trailer.
-
-    No trailer master table is available, so the dry-van and refrigerated
-    trip counts classify each trip by the load type it hauled.
-    """
-    return fleet_trips.groupBy("trailer_id").agg(
+def fct_trailers_summary(fleet_trips: DataFrame, trailers: DataFrame) -> DataFrame:
+    """Lifetime totals per trailer; trips count as dry-van or refrigerated by the trailer's type, not the load's."""
+    totals = fleet_trips.groupBy("trailer_id").agg(
         *_trip_span(),
         F.count(F.lit(1)).alias("total_trips"),
         _completed("trip_status").alias("trips_completed"),
         F.sum("actual_distance_miles").alias("total_miles"),
         F.sum("total_revenue").alias("total_revenue"),
         F.sum("weight_lbs").alias("total_weight_lbs"),
-        F.count_if(F.col("load_type") == "Dry Van").alias("dry_van_trips"),
-        F.count_if(F.col("load_type") == "Refrigerated").alias("refrigerated_trips"),
         ratio(F.sum("total_revenue"), F.sum(effective_miles())).alias("revenue_per_mile"),
     ).withColumn("avg_daily_revenue", _avg_daily_revenue())
+    typed = totals.join(trailers.select("trailer_id", "trailer_type"), "trailer_id", "left")
+
+    def trips_if(kind: str):
+        return F.when(F.col("trailer_type") == kind, F.col("total_trips")).otherwise(F.lit(0).cast("long"))
+
+    return typed.select(
+        "trailer_id", "first_trip_date", "last_trip_date", "total_trips", "trips_completed", "total_miles",
+        "total_revenue", "total_weight_lbs", trips_if("Dry Van").alias("dry_van_trips"),
+        trips_if("Refrigerated").alias("refrigerated_trips"), "revenue_per_mile", "avg_daily_revenue")
 
 
 # ----------------------------------------------------------- customer rollups

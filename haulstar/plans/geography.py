@@ -21,6 +21,9 @@ CITY_COLUMNS = [
     "ranking", "region_id",
 ]
 
+# A decimal number as people write it: no exponent, no type suffix, no NaN or Infinity.
+PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
 
 def _text_flag(c: str):
     """True exactly when the text is TRUE in any letter case; never NULL."""
@@ -45,7 +48,7 @@ def cities_from_places(places: DataFrame, regions: DataFrame) -> DataFrame:
         F.col("state_id").alias("state"), "state_name", "county_fips", "county_name",
         F.col("lat").alias("latitude"), F.col("lng").alias("longitude"),
         "population",
-        F.expr("try_cast(density AS DOUBLE)").alias("density"),
+        F.when(F.col("density").rlike(PLAIN_NUMBER), F.col("density").try_cast("double")).alias("density"),
         _text_flag("military").alias("military"),
         _text_flag("incorporated").alias("incorporated"),
         "timezone", "ranking",
@@ -114,9 +117,9 @@ def assign_route_lanes(routes: DataFrame, cities: DataFrame, lanes: DataFrame) -
                       F.col("region_id").alias("_o_region"))
     d = lookup.select(F.col("city").alias("destination_city"), F.col("state").alias("destination_state"),
                       F.col("region_id").alias("_d_region"))
-    lane_keys = F.broadcast(lanes.select(
+    lane_keys = lanes.select(
         F.col("origin_region_id").alias("_o_region"), F.col("destination_region_id").alias("_d_region"),
-        "lane_id"))
+        "lane_id")
     return (
         routes.join(o, ["origin_city", "origin_state"], "left")
         .join(d, ["destination_city", "destination_state"], "left")

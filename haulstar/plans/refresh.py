@@ -9,8 +9,8 @@ current sources. It is written as a new committed run, so an interrupted
 refresh leaves the previous table in place and a rerun gives the same
 table; running the same refresh twice changes nothing.
 
-Changes to the gazetteer, regions or facilities move cities, regions and
-lanes under every trip, so they call for a full rebuild instead.
+Changes to the gazetteer or the regions show in the cities, regions and lanes
+that routes resolve to, so the trips of those routes are recomputed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return new.exceptAll(old).unionByName(old.exceptAll(new))
 
 
+def _resolved_routes(sources: RawSources) -> DataFrame:
+    """Staged routes with their lanes: a few hundred rows that carry every effect of gazetteer and regions."""
+    wh = Warehouse(sources)
+    return wh.stg_routes.join(wh.lanes, "lane_id", "left")
+
+
 def changed_trip_ids(old: RawSources, new: RawSources) -> DataFrame:
     """Trip ids whose route-trip fact row may differ between two snapshots of the sources."""
     def trips_of_loads(load_ids: DataFrame) -> DataFrame:
@@ -39,7 +45,7 @@ def changed_trip_ids(old: RawSources, new: RawSources) -> DataFrame:
         return both.join(keys, col, "left_semi").select("load_id")
 
     changed_loads = _changed_rows(old.loads, new.loads).select("load_id")
-    changed_routes = _changed_rows(old.routes, new.routes).select("route_id")
+    changed_routes = _changed_rows(_resolved_routes(old), _resolved_routes(new)).select("route_id")
     changed_customers = _changed_rows(old.customers, new.customers).select("customer_id")
     load_ids = (changed_loads
                 .unionByName(loads_with("route_id", changed_routes))

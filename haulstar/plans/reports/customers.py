@@ -145,9 +145,9 @@ def renegotiation_candidates(wh: Warehouse, threshold: float = RENEGOTIATION_MAR
 
 def worst5_monthly(wh: Warehouse, n: int = 5) -> DataFrame:
     """Monthly margin after fuel of the n customers with the lowest lifetime margin, by company name."""
-    worst = top(_customer_margins(wh).filter(F.col("customer_id").isNotNull()), n,
-                F.asc_nulls_last("net_margin_pct"), F.asc("customer_id")).select("customer_id")
     names = wh.dim_customers.select("customer_id", F.col("customer_name").alias("company_name"))
+    worst = top(_customer_margins(wh).join(names, "customer_id", "left_semi"), n,
+                F.asc_nulls_last("net_margin_pct"), F.asc("customer_id")).select("customer_id")
     return (
         wh.fct_route_trips.join(F.broadcast(worst), "customer_id", "left_semi")
         .join(names, "customer_id", "inner")

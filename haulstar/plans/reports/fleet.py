@@ -142,3 +142,26 @@ def maintenance_cost_per_mile(wh: Warehouse) -> DataFrame:
                 ratio("total_maintenance_cost", "total_miles").alias("maintenance_cost_per_mile"))
         .orderBy(F.desc_nulls_last("maintenance_cost_per_mile"), "truck_id")
     )
+
+
+def trailer_rankings(wh: Warehouse) -> DataFrame:
+    """Trailers by lifetime revenue with number, type, length, trips, weight and revenue per mile.
+
+    Trailers that trips name but the trailer export lacks are listed without attributes.
+    """
+    return (
+        wh.fct_trailers_summary.filter(F.col("trailer_id").isNotNull())
+        .join(wh.dim_trailers.select("trailer_id", "trailer_number", "trailer_type", "length_feet"), "trailer_id", "left")
+        .orderBy(F.desc_nulls_last("total_revenue"), "trailer_id")
+        .select("trailer_id", "trailer_number", "trailer_type", "length_feet", "total_trips", "total_revenue",
+                "total_weight_lbs", "revenue_per_mile")
+    )
+
+
+def trailer_type_revenue(wh: Warehouse) -> DataFrame:
+    """Revenue and trips per trailer type, highest revenue first; trips without a known trailer form the NULL type."""
+    return (
+        wh.fct_trailers_summary.join(wh.dim_trailers.select("trailer_id", "trailer_type"), "trailer_id", "left")
+        .groupBy("trailer_type").agg(F.sum("total_revenue").alias("total_revenue"), F.sum("total_trips").alias("total_trips"))
+        .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("trailer_type"))
+    )

@@ -8,6 +8,8 @@ list, as the report functions do by default.
 
 from __future__ import annotations
 
+from haulstar.plans.reports.audit import AUDIT_SQL
+from haulstar.plans.reports.safety import SAFETY_SQL
 from haulstar.plans.sql_text import div
 
 # Helper views used by several reports.
@@ -88,7 +90,7 @@ OD_PIVOT_COLUMNS = [
     "southern_plains", "upper_pacific",
 ]
 
-REPORT_SQL: dict[str, str] = {
+REPORT_SQL: dict[str, str] = AUDIT_SQL | SAFETY_SQL | {
     # executive
     "kpi_summary": f"""
         SELECT count(*) AS total_trips, count(DISTINCT route_id) AS unique_routes,
@@ -321,7 +323,7 @@ REPORT_SQL: dict[str, str] = {
                {div('sum(f.net_revenue_after_fuel)', 'sum(f.total_revenue)')} AS net_margin_pct
         FROM fct_route_trips f JOIN dim_customers c ON c.customer_id = f.customer_id
         WHERE f.customer_id IN (
-            SELECT customer_id FROM customer_margins WHERE customer_id IS NOT NULL
+            SELECT customer_id FROM customer_margins WHERE customer_id IN (SELECT customer_id FROM dim_customers)
             ORDER BY net_margin_pct ASC NULLS LAST, customer_id LIMIT 5)
         GROUP BY 1, 2 ORDER BY 1, 2 NULLS LAST""",
     # facilities
@@ -357,3 +359,30 @@ REPORT_SQL: dict[str, str] = {
         SELECT dispatch_month, {div('sum(idle_time_hours)', 'sum(actual_duration_hours)')} AS fleet_idle_pct
         FROM fct_driver_trips GROUP BY 1 ORDER BY 1""",
 }
+
+REPORT_SQL |= AUDIT_SQL | SAFETY_SQL | {
+    "trailer_rankings": """
+        SELECT s.trailer_id, t.trailer_number, t.trailer_type, t.length_feet, count(*) AS total_trips,
+               sum(s.total_revenue) AS total_revenue, CAST(sum(s.weight_lbs) AS BIGINT) AS total_weight_lbs,
+               sum(s.total_revenue) / nullif(sum(coalesce(s.actual_distance_miles, s.typical_distance_miles)), 0) AS revenue_per_mile
+        FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id WHERE s.trailer_id IS NOT NULL
+        GROUP BY 1, 2, 3, 4 ORDER BY total_revenue DESC NULLS LAST, 1""",
+    "trailer_type_revenue": """
+        SELECT t.trailer_type, sum(s.total_revenue) AS total_revenue, count(*) AS total_trips
+        FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST""",
+    "fct_trailers_summary": """
+        SELECT s.trailer_id, min(s.dispatch_date) AS first_trip_date, max(s.dispatch_date) AS last_trip_date, count(*) AS total_trips,
+               count(*) FILTER (WHERE s.trip_status = 'Completed') AS trips_completed,
+               CAST(sum(s.actual_distance_miles) AS BIGINT) AS total_miles, sum(s.total_revenue) AS total_revenue,
+               CAST(sum(s.weight_lbs) AS BIGINT) AS total_weight_lbs,
+               count(*) FILTER (WHERE t.trailer_type = 'Dry Van') AS dry_van_trips,
+               count(*) FILTER (WHERE t.trailer_type = 'Refrigerated') AS refrigerated_trips,
+               sum(s.total_revenue) / nullif(sum(coalesce(s.actual_distance_miles, s.typical_distance_miles)), 0) AS revenue_per_mile,
+               sum(s.total_revenue) / nullif(max(s.dispatch_date) - min(s.dispatch_date), 0) AS avg_daily_revenue
+        FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id GROUP BY 1""",
+    "incident_by_terminal": """
+        SELECT s.driver_home_terminal AS home_terminal, count(*) AS total_trips, CAST(coalesce(sum(i.n), 0) AS BIGINT) AS incident_count,
+               coalesce(sum(i.n), 0) / count(*) AS incident_rate
+        FROM trips_enriched s LEFT JOIN (SELECT trip_id, count(*) AS n FROM safety_incidents GROUP BY 1) i ON i.trip_id = s.trip_id
+        GROUP BY 1 ORDER BY 4 DESC NULLS LAST, 1 NULLS LAST""",
+}

@@ -18,7 +18,7 @@ _REGION_SUMMARY_COLUMNS = [
 
 def _lanes_named(wh: Warehouse) -> DataFrame:
     """Lane summaries with both region names and the lane type (lanes are k² rows, broadcast)."""
-    return wh.fct_lanes_summary.join(F.broadcast(wh.dim_lanes), "lane_id", "inner")
+    return wh.fct_lanes_summary.join(wh.dim_lanes, "lane_id", "inner")
 
 
 def lane_rankings(wh: Warehouse) -> DataFrame:
@@ -118,7 +118,7 @@ def od_margins(wh: Warehouse) -> DataFrame:
 
 def pivot_column_name(region_name: str) -> str:
     """A destination column name: the region name lower-cased, spaces as underscores."""
-    return region_name.lower().replace(" ", "_")
+    return region_name.lower().replace(" ", "_") or "unnamed"
 
 
 def od_pivot(wh: Warehouse, measure: str = "revenue") -> DataFrame:
@@ -130,7 +130,7 @@ def od_pivot(wh: Warehouse, measure: str = "revenue") -> DataFrame:
     """
     if measure not in ("revenue", "trips", "margin_pct"):
         raise ValueError(f"unknown measure {measure!r}")
-    names = [r["region_name"] for r in wh.dim_regions.select("region_name").orderBy("region_name").collect()]
+    names = [r["region_name"] for r in wh.dim_regions.select("region_name").distinct().orderBy("region_name").collect()]
     grid = (
         _od_matrix(wh).groupBy("origin_region")
         .pivot("dest_region", names)
@@ -197,3 +197,16 @@ def seasonal_load_volume(wh: Warehouse) -> DataFrame:
         )
         .orderBy("load_month")
     )
+
+
+def region_freight(wh: Warehouse) -> DataFrame:
+    """Every region with its centroid, cities, facilities, trips, revenue and margin after fuel."""
+    cities = wh.cities.groupBy("region_id").agg(F.count(F.lit(1)).alias("city_count"))
+    facilities = wh.facility_regions.groupBy("region_id").agg(F.count(F.lit(1)).alias("facility_count"))
+    freight = wh.fct_regions_summary.select("region_id", "total_trips", "total_revenue", "net_revenue_after_fuel_pct")
+    return (
+        wh.sources.regions.join(cities, "region_id", "left").join(facilities, "region_id", "left").join(freight, "region_id", "left")
+        .fillna(0, ["city_count", "facility_count", "total_trips"])
+        .select("region_id", "centroid_latitude", "centroid_longitude", "city_count", "facility_count", "total_trips",
+                "total_revenue", "net_revenue_after_fuel_pct")
+    )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.functions.measures import effective_miles, flag_as_int, month_start, ratio, sum_if, total_revenue
-from haulstar.operators.joins import broadcast_if_small
 from haulstar.plans.sql_text import div, month
 from haulstar.plans.staging import driver_full_name
 
@@ -41,19 +40,15 @@ def trips_enriched(trips: DataFrame, loads: DataFrame, stg_routes: DataFrame, la
     """One wide row per trip (a repeated trip row stays repeated).
 
     trips ⋈ loads is the one large-to-large join (shuffled on load_id, a
-    unique key). Lanes are k² rows and broadcast. Routes, drivers, trucks and
-    customers are master tables, broadcast when their counted size is within
-    the bound, so the spine is not reshuffled per dimension key; above it
-    they fall back to shuffle joins with adaptive skew splitting (NULL and
-    hot keys).
+    unique key). Lanes, routes, drivers, trucks and customers are plain joins:
+    Spark broadcasts those whose measured bytes allow it, also while the query
+    runs, and splits hot keys of the others.
     """
     load_cols = loads.select(
         "load_id", "customer_id", "route_id", "load_date", "load_type", "weight_lbs", "pieces",
         "booking_type", "load_status", "revenue", "fuel_surcharge", "accessorial_charges")
     route_cols = stg_routes.filter(F.col("lane_id").isNotNull())
-    lane_cols = F.broadcast(lanes.select(
-        "lane_id", "lane_type",
-        F.col("origin_region_id"), F.col("destination_region_id")))
+    lane_cols = lanes.select("lane_id", "lane_type", "origin_region_id", "destination_region_id")
     driver_cols = drivers.select(
         "driver_id", driver_full_name().alias("driver_full_name"), "cdl_class", "years_experience",
         F.col("home_terminal").alias("driver_home_terminal"),
@@ -68,11 +63,11 @@ def trips_enriched(trips: DataFrame, loads: DataFrame, stg_routes: DataFrame, la
 
     joined = (
         trips.join(load_cols, "load_id", "inner")
-        .join(broadcast_if_small(route_cols), "route_id", "inner")
+        .join(route_cols, "route_id", "inner")
         .join(lane_cols, "lane_id", "inner")
-        .join(broadcast_if_small(driver_cols), "driver_id", "left")
-        .join(broadcast_if_small(truck_cols), "truck_id", "left")
-        .join(broadcast_if_small(customer_cols), "customer_id", "left")
+        .join(driver_cols, "driver_id", "left")
+        .join(truck_cols, "truck_id", "left")
+        .join(customer_cols, "customer_id", "left")
     )
     return (
         joined

@@ -138,6 +138,10 @@ class Warehouse:
     def dim_trucks(self) -> DataFrame:
         return self._memo("dim_trucks", lambda: dims.dim_trucks(self.sources.trucks, self.as_of))
 
+    @property
+    def dim_trailers(self) -> DataFrame:
+        return self._memo("dim_trailers", lambda: dims.dim_trailers(self.sources.trailers, self.as_of))
+
     @property
     def dim_customers(self) -> DataFrame:
         return self._memo("dim_customers", lambda: dims.dim_customers(self.sources.customers, self.as_of))
@@ -203,7 +207,8 @@ class Warehouse:
 
     @property
     def fct_trailers_summary(self) -> DataFrame:
-        return self._memo("fct_trailers_summary", lambda: facts.fct_trailers_summary(self.fct_fleet_trips))
+        return self._memo("fct_trailers_summary", lambda: facts.fct_trailers_summary(
+            self.fct_fleet_trips, self.sources.trailers))
 
     @property
     def fct_customer_monthly(self) -> DataFrame:
@@ -235,7 +240,7 @@ class Warehouse:
             self.sources.delivery_events, self.fct_route_trips))
 
 
-# The 25 marts a dashboard reads, minus the two that need a trailer master table.
+# The marts that the twelve core sources give; the two on trailers need the optional trailer export.
 MARTS = [
     "dim_drivers", "dim_trucks", "dim_customers", "dim_facilities", "dim_routes", "dim_regions", "dim_lanes",
     "fct_driver_trips", "fct_route_trips", "fct_fleet_trips", "fct_customer_trips", "fct_truck_maintenance",

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.schemas import ALL_SCHEMAS, RAW_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -38,7 +38,7 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
 
 def read_parquet_source(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read one Parquet source with its declared schema (checked against the file footer)."""
-    declared = RAW_SCHEMAS[name]
+    declared = ALL_SCHEMAS[name]
     if validate:
         check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
@@ -46,7 +46,7 @@ def read_parquet_source(spark: SparkSession, path: str, name: str, validate: boo
 
 def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one CSV source (header row) with its declared schema; bad rows fail the read."""
-    declared = RAW_SCHEMAS[name]
+    declared = ALL_SCHEMAS[name]
     header = spark.read.option("header", True).csv(path).columns
     if sorted(header) != sorted(declared.fieldNames()):
         raise SchemaMismatch(f"source {name!r}: CSV header {header} differs from {declared.fieldNames()}")
@@ -102,6 +102,6 @@ class RawSources:
         return RAW_SCHEMAS.keys()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
+        if name in ALL_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

@@ -97,6 +97,29 @@ MAINTENANCE_RECORDS = _schema(
     ("service_description", S),
 )
 
+TRAILERS = _schema(
+    ("trailer_id", S), ("trailer_number", S), ("trailer_type", S), ("length_feet", L), ("model_year", L),
+    ("vin", S), ("acquisition_date", DT), ("status", S), ("current_location", S),
+)
+
+SAFETY_INCIDENTS = _schema(
+    ("incident_id", S), ("trip_id", S), ("truck_id", S), ("driver_id", S), ("incident_date", TS),
+    ("incident_type", S), ("location_city", S), ("location_state", S), ("at_fault_flag", B),
+    ("injury_flag", B), ("vehicle_damage_cost", D), ("cargo_damage_cost", D), ("claim_amount", D),
+    ("preventable_flag", B), ("description", S),
+)
+
+DRIVER_MONTHLY_METRICS = _schema(
+    ("driver_id", S), ("month", DT), ("trips_completed", L), ("total_miles", L), ("total_revenue", D),
+    ("average_mpg", D), ("total_fuel_gallons", D), ("on_time_delivery_rate", D), ("average_idle_hours", D),
+)
+
+TRUCK_UTILIZATION_METRICS = _schema(
+    ("truck_id", S), ("month", DT), ("trips_completed", L), ("total_miles", L), ("total_revenue", D),
+    ("average_mpg", D), ("maintenance_events", L), ("maintenance_cost", D), ("downtime_hours", D),
+    ("utilization_rate", D),
+)
+
 # The twelve raw sources in dependency order: geography first, then master
 # data, then the transactional tables.
 RAW_SCHEMAS: dict[str, StructType] = {
@@ -113,3 +136,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "delivery_events": DELIVERY_EVENTS,
     "maintenance_records": MAINTENANCE_RECORDS,
 }
+
+# Exports that only some reports read; the star schema builds without them.
+OPTIONAL_SCHEMAS: dict[str, StructType] = {
+    "trailers": TRAILERS,
+    "safety_incidents": SAFETY_INCIDENTS,
+    "driver_monthly_metrics": DRIVER_MONTHLY_METRICS,
+    "truck_utilization_metrics": TRUCK_UTILIZATION_METRICS,
+}
+ALL_SCHEMAS = RAW_SCHEMAS | OPTIONAL_SCHEMAS

@@ -46,7 +46,7 @@ class Run:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        stored = self.store.spark.read.parquet(self.path(name)).select(*df.columns)
+        stored = self.store.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
         self.counts[name] = stored.count()
         self.columns[name] = list(df.columns)
         return stored

@@ -4,33 +4,39 @@ Each job reads a source as a Structured Streaming file stream with the
 source's declared schema and keeps running totals in a stateful
 aggregation (update mode; partial aggregation runs before the state
 shuffle, so a busy facility is pre-combined in every partition). After each
-micro-batch, ``foreachBatch`` appends the updated keys, tagged with the
-batch id, to a stored table. The current table is the newest row per key.
+micro-batch, ``foreachBatch`` merges the updated keys into a stored table with
+one row per key and commits it as a new version.
 
 Exactly once: the checkpoint records which files each batch read and the
-state after it; a restart re-runs an unfinished batch with the same id and
-the same input, so any rows it had already appended are identical to the
-rows it appends again and the newest-row view is unchanged. No watermark is
-set, so late rows count in full.
+state after it; a restart re-runs an unfinished batch on the same input, and
+replacing the same keys with the same totals again changes nothing. A merge
+that stops halfway is never committed. No watermark is set, so late rows
+count in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulstar.functions.measures import detention_cost
 from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.store import TableStore
 
+BATCH_BYTES = 1 << 30
+TABLE = "rollup"
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of one raw table: ``<table>*.parquet`` files in ``folder``, oldest first."""
+
+def read_stream(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A file stream of one raw table, oldest files first, about ``batch_bytes`` bytes to a batch.
+
+    The table is every ``<table>*.parquet`` in ``folder``, each a file or a folder of part files.
+    """
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
@@ -56,55 +62,51 @@ def detention_running_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def _append_batch(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_path)
-    return write
+def _merge_batch(root: str, key: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, root)
+        try:
+            merged = store.read(TABLE).join(batch.select(key), key, "left_anti").unionByName(batch)
+        except KeyError:
+            merged = batch
+        run = store.new_run()
+        run.write(TABLE, merged)
+        run.commit()
+    return merge
 
 
-def start_rollup(totals: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query that appends each batch's updated totals to ``table_path``."""
+def start_rollup(totals: DataFrame, key: str, root: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that merges each batch's updated totals into the table stored under ``root``."""
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_append_batch(table_path))
-        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_merge_batch(f"{root}/table", key))
+        .option("checkpointLocation", f"{root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current(spark: SparkSession, table_path: str, key: str) -> DataFrame:
-    """The newest stored row per key (rows re-appended by a retried batch are identical)."""
-    stored = spark.read.parquet(table_path)
-    newest = Window.partitionBy(key).orderBy(F.desc("batch_id"))
-    return stored.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn", "batch_id")
-
-
-def trip_fuel_table(spark: SparkSession, table_path: str) -> DataFrame:
+def trip_fuel_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored per-trip fuel rollup: stops, total cost and plain mean price per gallon."""
-    return current(spark, table_path, "trip_id").select(
+    return TableStore(spark, f"{root}/table").read(TABLE).select(
         "trip_id", "fuel_stops", "fuel_cost_total",
         F.try_divide(F.col("price_sum"), F.col("price_count").cast("double")).alias("fuel_cost_per_gallon_avg"))
 
 
-def facility_detention_table(spark: SparkSession, table_path: str) -> DataFrame:
+def facility_detention_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored per-facility event and detention totals."""
-    return current(spark, table_path, "facility_id").select(
-        "facility_id", "total_events", "total_pickups", "total_deliveries", "total_detention_minutes",
-        "estimated_detention_cost", "last_event_time")
+    return TableStore(spark, f"{root}/table").read(TABLE)
 
 
-def run_trip_fuel_rollup(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_trip_fuel_rollup(spark: SparkSession, folder: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every fuel-purchase file not yet seen under ``root`` and return the stored rollup."""
-    query = start_rollup(fuel_running_totals(read_stream(spark, folder, "fuel_purchases", files_per_batch)),
-                         f"{root}/table", f"{root}/checkpoint")
-    query.awaitTermination()
-    return trip_fuel_table(spark, f"{root}/table")
+    totals = fuel_running_totals(read_stream(spark, folder, "fuel_purchases", batch_bytes))
+    start_rollup(totals, "trip_id", root).awaitTermination()
+    return trip_fuel_table(spark, root)
 
 
-def run_facility_detention(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_facility_detention(spark: SparkSession, folder: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every delivery-event file not yet seen under ``root`` and return the stored totals."""
-    query = start_rollup(detention_running_totals(read_stream(spark, folder, "delivery_events", files_per_batch)),
-                         f"{root}/table", f"{root}/checkpoint")
-    query.awaitTermination()
-    return facility_detention_table(spark, f"{root}/table")
+    totals = detention_running_totals(read_stream(spark, folder, "delivery_events", batch_bytes))
+    start_rollup(totals, "facility_id", root).awaitTermination()
+    return facility_detention_table(spark, root)

@@ -118,7 +118,8 @@ def test_stream_facility_detention_counts_late_rows(spark, data_dir, scratch_dir
     incoming = f"{scratch_dir}/incoming"
     os.makedirs(incoming)
     _split_table(spark, data_dir, "delivery_events", incoming, 3)
-    got = rollups.run_facility_detention(spark, incoming, f"{scratch_dir}/state")
+    got = rollups.run_facility_detention(spark, incoming, f"{scratch_dir}/state", batch_bytes=1000)
+    assert got.count() == got.select("facility_id").distinct().count()
     events = RawSources(spark, f"{data_dir}/sf0.001").delivery_events
     totals = events.filter(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("actual_datetime").alias("last"))
@@ -144,3 +145,28 @@ def test_refresh_matches_full_rebuild_and_is_idempotent(spark, scratch_dir):
     assert compare_rows(spark_rows(got), spark_rows(want)) == []
     again = refresh_route_trips(new, store, changed_trip_ids(new, new))
     assert compare_rows(spark_rows(again), spark_rows(want)) == []
+
+
+def test_streams_read_tables_stored_as_folders_and_recover_inside_a_batch(spark, data_dir, scratch_dir, monkeypatch):
+    purchases = RawSources(spark, f"{data_dir}/sf0.001").fuel_purchases
+    purchases.repartition(3).write.parquet(f"{scratch_dir}/in/fuel_purchases.parquet")
+    commit, calls = rollups.TableStore.new_run, []
+
+    def stops_once(store):
+        calls.append(store)
+        if len(calls) == 2:
+            raise RuntimeError("stopped inside the second batch")
+        return commit(store)
+
+    monkeypatch.setattr(rollups.TableStore, "new_run", stops_once)
+    with pytest.raises(Exception):
+        rollups.run_trip_fuel_rollup(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", batch_bytes=1000)
+    got = rollups.run_trip_fuel_rollup(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", batch_bytes=1000)
+    want = purchases.filter(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
+    assert rows(got.select("trip_id", "fuel_stops")) == rows(want)
+
+
+def test_checks_of_an_empty_table_count_zero(spark):
+    none = spark.createDataFrame([], "k string")
+    assert rows(check_unique(none, "t", "k")) == [("unique", "t", "k", 0, 0)]
+    assert rows(check_relationship(none, "t", "k", none, "k")) == [("relationship", "t", "k", 0, 0)]

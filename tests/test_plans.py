@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from haulstar import entrypoints as ep
 from haulstar.plans import clustering, geography
+from haulstar.plans.compare import compare_rows, spark_rows
+from haulstar.plans.refresh import changed_trip_ids, refresh_route_trips
 from haulstar.plans.reports import customers, executive, facilities
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources
+from haulstar.sources.store import TableStore
 
 
 def _plan(df) -> str:
@@ -126,17 +129,37 @@ def test_worst_customers_use_a_bounded_broadcast(wh):
     assert "BroadcastExchange" in plan
 
 
-def test_spine_shuffles_only_on_load_and_trip_keys_when_nothing_is_auto_broadcast(spark, data_dir):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(Warehouse(RawSources(spark, f"{data_dir}/sf0.001")).trips_enriched)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
-    keys = {k for k in ("driver_id", "truck_id", "customer_id", "route_id") if any(f"[{k}#" in j for j in joins)}
-    assert keys == set()
-    assert any("[load_id#" in j for j in joins)
+def test_planning_starts_no_counting_job(spark, data_dir):
+    """Spark picks the joins by bytes it knows or measures, so a plan costs nothing until it runs."""
+    fresh = Warehouse(RawSources(spark, f"{data_dir}/sf0.001"))
+    fresh.stg_routes  # numbering the cities takes quantiles
+    tracker, group = spark.sparkContext.statusTracker(), "planning"
+    spark.sparkContext.setJobGroup(group, "planning the spine")
+    fresh.trips_enriched.columns
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    names = len(fresh.sources.names())
+    assert len(tracker.getJobIdsForGroup(group)) <= names  # at most a footer read for each source
+
+
+def test_refresh_follows_changed_regions(spark, data_dir, scratch_dir):
+    old = RawSources(spark, f"{data_dir}/sf0.001")
+    moved = old.regions.withColumn("centroid_longitude", F.when(F.col("region_id") == "RGN00003", -100.0).otherwise(F.col("centroid_longitude")))
+    new = old.with_tables(regions=moved)
+    store = TableStore(spark, f"{scratch_dir}/refresh")
+    refresh_route_trips(old, store, changed=None)
+    refreshed = refresh_route_trips(new, store, changed=changed_trip_ids(old, new))
+    rebuilt = Warehouse(new).fct_route_trips
+    assert changed_trip_ids(old, new).count() > 0
+    assert compare_rows(spark_rows(refreshed), spark_rows(rebuilt)) == []
+
+
+def test_redrawn_regions_carry_all_freight(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    found = ep.redraw_regions(spark, folder, k=4, starts=2).collect()
+    wh = ep.warehouse(spark, folder)
+    assert len(found) == 4 and sum(r.city_count for r in found) == wh.cities.count()
+    assert 0 < sum(r.facility_count for r in found) <= wh.sources.facilities.count()
+    assert all((r.total_revenue is None) == (r.total_trips == 0) for r in found)
 
 
 def test_group_top_k_is_limited_before_the_shuffle(wh):
