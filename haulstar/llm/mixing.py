@@ -11,7 +11,7 @@ ranges of their source, so a source with a third of all rows is split.
 
 Every document comes exactly once. When a source runs out, its slots stay
 empty and the others go on in their proportion. Documents of a source are in
-random but repeatable order. Null sources count as the source ````; null and
+random but repeatable order. Null sources count as the source with the empty name; null and
 empty texts count as one character. Sources without a weight get the smallest.
 """
 
