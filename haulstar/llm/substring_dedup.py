@@ -1,7 +1,8 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the last 16 bytes decides at which white space a
-chunk ends, so an insertion shifts only the chunks it touches. Chunks are
+A gear rolling hash covers the last 16 bytes at the end of each word. A chunk
+ends where that hash is the lowest among the nearest word ends, so an insertion
+shifts only the chunks it touches, and hardly any chunk gets long. Chunks are
 compared by digest over the whole corpus. The first occurrence of a chunk, by
 doc_id and position, stays. Later ones are removed where they form a run of
 at least ``min_words`` words; shorter repeats are ordinary phrases and stay.
@@ -26,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: One in so many white-space characters ends a chunk.
-CHUNK_WORDS = 8
+#: A chunk ends at the lowest hash among so many word ends on either side: every 2 * REACH_WORDS + 1 words on average.
+REACH_WORDS = 3
 MIN_WORDS = 12
 _BLOCK = 1 << 20
 _WINDOW = 16
@@ -35,31 +36,31 @@ _GEAR = np.array([int.from_bytes(blake2b(bytes([b]), digest_size=4).digest()) fo
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def chunk_ends(data: bytes, chunk_words: int = CHUNK_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def chunk_ends(data: bytes, reach: int = REACH_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """End positions of the chunks of a UTF-8 text, and the number of words in each."""
-    ends, words, before = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 0
+    at, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     codes = np.frombuffer(data, dtype=np.uint8)
-    for at in range(0, len(codes), _BLOCK):
-        lead = min(at, _WINDOW)
-        part = codes[at - lead:at + _BLOCK]
-        gear, reach = _GEAR[part], 1
-        while reach < _WINDOW:  # doubles the bytes that each sum covers
-            gear[reach:] = gear[reach:] + (gear[:-reach] << np.uint32(reach))
-            reach *= 2
+    for start in range(0, len(codes), _BLOCK):
+        lead = min(start, _WINDOW)
+        part = codes[start - lead:start + _BLOCK]
+        gear, width = _GEAR[part], 1
+        while width < _WINDOW:  # doubles the bytes that each sum covers
+            gear[width:] = gear[width:] + (gear[:-width] << np.uint32(width))
+            width *= 2
         space = _SPACE[part]
-        starts = ~space & np.append(at == 0, space[:-1])
-        seen = np.cumsum(starts[lead:])
-        cut = np.flatnonzero(space[lead:] & (gear[lead:] < np.uint32((1 << 32) // chunk_words)))
-        ends.append(cut + at + 1)
-        words.append(seen[cut] + before)
-        before += int(seen[-1])
-    ends, words = np.concatenate(ends), np.concatenate(words)
+        word_ends = np.flatnonzero((space & ~np.append(True, space[:-1]))[lead:]) + lead
+        at.append(word_ends + (start - lead + 1))
+        hashes.append(gear[word_ends].astype(np.int64))
+    at, hashes = np.concatenate(at), np.concatenate(hashes)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, reach, constant_values=1 << 32), reach).min(axis=1)
+    cut = np.flatnonzero((hashes < around[:len(at)]) & (hashes <= around[reach + 1:]))
+    ends, words = at[cut], cut + 1
     if len(codes) and (not len(ends) or ends[-1] < len(codes)):
-        ends, words = np.append(ends, len(codes)), np.append(words, before)
+        ends, words = np.append(ends, len(codes)), np.append(words, len(at) + (not _SPACE[codes[-1]]))
     return ends, np.diff(words, prepend=0)
 
 
-def chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
+def chunks(docs: DataFrame, reach: int = REACH_WORDS) -> DataFrame:
     """All chunks of all documents: doc_id, start and end (bytes), n_words, digest."""
     fields = [("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int32()), ("digest", pa.int64())]
 
@@ -68,7 +69,7 @@ def chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for row, doc_id in enumerate(ids):
                 data = (texts[row].as_py() or "").encode("utf-8", "replace")
-                ends, words = chunk_ends(data, chunk_words)
+                ends, words = chunk_ends(data, reach)
                 starts = np.append(0, ends[:-1])[:len(ends)]
                 digests = [xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
                 out.append((np.full(len(ends), doc_id), starts, ends, words, np.array(digests, dtype="<u8").view("<i8")))
@@ -94,9 +95,9 @@ def _runs(spans: list, min_words: int) -> list[tuple[int, int]]:
     return [(start, end) for start, end, n in runs if n >= min_words]
 
 
-def remove_repeated_passages(docs: DataFrame, chunk_words: int = CHUNK_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_removed``, the bytes cut from each."""
-    parts = chunks(docs, chunk_words)
+    parts = chunks(docs, reach)
     repeated = (parts.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
                 .where("n > 1").select("digest", "first"))
     later = (parts.join(repeated, "digest").where(F.struct("doc_id", "start") != F.col("first"))

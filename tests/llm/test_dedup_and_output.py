@@ -15,7 +15,7 @@ from haulstar.llm.components import connected_components
 from haulstar.llm.line_dedup import remove_repeated_lines
 from haulstar.llm.mixing import mix_order, mix_sources, pfair_plan, quotas
 from haulstar.llm.simhash import _allowed, drop_near_copies, fingerprint, linked_pairs, simhash_groups
-from haulstar.llm.substring_dedup import remove_repeated_passages
+from haulstar.llm.substring_dedup import chunk_ends, remove_repeated_passages
 from haulstar.llm.token_files import TextEncoder, pack_planes, read_token_files, unpack_planes, write_token_files
 
 DOCS = "doc_id long, text string, source string, first string, turn long"
@@ -118,12 +118,24 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert [rows[i].text for i in range(23)] == texts[:23]
     assert rows[23].text == texts[23]
     cut = [len(passage) - rows[i].n_removed for i in range(24, 63)]
-    assert sum(rows[i].n_removed > 0 for i in range(24, 63)) >= 37 and np.median(cut) < len(passage) / 2
+    assert max(cut) < len(passage) * 2 / 3 and np.median(cut) < len(passage) / 2
     assert all(len(rows[i].text.encode()) + rows[i].n_removed == len(texts[i].encode()) for i in range(24, 63))
     assert [rows[i].text for i in (63, 64)] == ["", ""]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_chunks_cover_the_text_and_depend_on_nearby_words_only():
+    rng = random.Random(12)
+    text = prose(rng, 400_000).encode()
+    ends, words = chunk_ends(text)
+    assert ends[-1] == len(text) and words.sum() == 400_000 and words.max() < 40
+    moved, _ = chunk_ends(b"some words more " + text)
+    assert len(np.setdiff1d(moved - 16, ends)) <= 3
+    for odd in (b"", b" ", b"a", b" a ", b"a " * 50, b"\n\na\n\n b"):
+        ends, words = chunk_ends(odd)
+        assert words.sum() == len(odd.split()) and (ends[-1] if odd else 0) == len(odd)
+
+
 def test_rows_that_repeat_an_id_do_not_remove_each_other(spark):
     text = "\n".join(prose(random.Random(n), 30) for n in range(5))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (None, text)], "doc_id long, text string")
