@@ -1,6 +1,7 @@
 """Command line: run one query over a folder of raw tables, or check every query against its reference SQL.
 
     python -m haulstar run top_lanes /data/carrier/2025-06-30 --show 20
+    python -m haulstar run driver_summary /data/carrier/2025-06-30 --store /data/warehouse/star --set driver_id=DRV00000042
     python -m haulstar run fct_route_trips /data/carrier/2025-06-30 --out /data/out/route_trips
     python -m haulstar check /data/carrier/2025-06-30
 """
@@ -21,6 +22,18 @@ def _query(name: str):
     return fn
 
 
+def _parameter(text: str) -> tuple[str, str | int | float]:
+    name, found, value = text.partition("=")
+    if not found:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="haulstar")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -29,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
+    run.add_argument("--store", help="read the marts stored in this folder instead of building them from the raw tables")
+    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", dest="parameters",
+                     help="a parameter of the query, such as driver_id=... or n=20")
     check = sub.add_parser("check", help="compare every query that has reference SQL with DuckDB")
     check.add_argument("folder")
     check.add_argument("queries", nargs="*")
@@ -37,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "run":
-        df = _query(args.query)(spark, args.folder)
+        options = dict(args.parameters) | ({"store": args.store} if args.store else {})
+        df = _query(args.query)(spark, args.folder, **options)
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:

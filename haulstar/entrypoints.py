@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulstar.plans import clustering, geography, jobs
+from haulstar.plans import clustering, dashboard, geography, jobs
 from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety
 from haulstar.plans.warehouse import Warehouse
 from haulstar.sources.raw import RawSources
@@ -69,6 +69,13 @@ def publish_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.publish_marts(spark, store)
 
 
+def build_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the marts, then store every dashboard report from them; one row per report with its row count."""
+    sources, marts, today = RawSources(spark, sf_dir), store_for(spark, sf_dir, "star"), dt.date.today()
+    jobs.build_star_schema(sources, marts, as_of=today)
+    return dashboard.build_dashboard(Warehouse.from_store(sources, marts, as_of=today), store_for(spark, sf_dir, "dashboard"))
+
+
 def build_geography(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store cities, ZIP codes, lanes and assigned facilities and routes; returns the cities."""
     return jobs.build_geography(RawSources(spark, sf_dir), store_for(spark, sf_dir, "geography"))
@@ -114,9 +121,16 @@ def assign_nearest_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- staging, dims, facts
 
+def _opened(spark: SparkSession, sf_dir: str, store: str | None) -> Warehouse:
+    """The warehouse over raw sources, or over the marts of a table store if its folder is given."""
+    if store is None:
+        return warehouse(spark, sf_dir)
+    return Warehouse.from_store(RawSources(spark, sf_dir), TableStore(spark, store))
+
+
 def _table(name: str):
-    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return warehouse(spark, sf_dir)[name]
+    def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+        return _opened(spark, sf_dir, store)[name]
     run.__name__ = name
     run.__doc__ = f"The {name} table built from the raw sources in ``sf_dir``."
     return run
@@ -166,8 +180,8 @@ def stg_monthly_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- reports
 
 def _report(fn):
-    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-        return fn(warehouse(spark, sf_dir))
+    def run(spark: SparkSession, sf_dir: str, store: str | None = None, **parameters) -> DataFrame:
+        return fn(_opened(spark, sf_dir, store), **parameters)
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
     return run
@@ -290,7 +304,7 @@ def discover_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     city counts.
     """
     wh = warehouse(spark, sf_dir)
-    regions = clustering.discover_regions(_weights(spark, sf_dir), wh.cities).persist()
+    regions = clustering.discover_regions(_weights(spark, sf_dir), wh.cities).checkpoint()
     store = store_for(spark, sf_dir, "regions")
     run = store.new_run()
     clustering.export_regions_csv(regions, run.path("regions_csv"))

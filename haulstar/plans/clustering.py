@@ -1,23 +1,24 @@
 """Region discovery: weigh cities, cluster them by weighted k-means, and profile the clusters.
 
 A city's weight grows with its population, its number of facilities and its
-rank. Clustering runs MLlib's k-means with a weight column on unscaled
-(latitude, longitude) degrees, several starts with different seeds, keeping
-the start with the least weighted sum of squared distances. The discovered
-regions are written as a CSV file that the region loader reads back.
+rank. Clustering is weighted k-means on unscaled (latitude, longitude)
+degrees from several starts, of which the one with the least weighted sum of
+squared distances is kept. All starts advance together: one pass over the
+cities moves the centers of every start. The discovered regions are written as
+a CSV file that the region loader reads back.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulstar.operators.nearest import nearest
+from haulstar.session import ensure_checkpoint_dir
 from haulstar.sources.raw import read_csv_source
 
 WEIGHT_COLUMNS = ["city_id", "city", "state", "population", "ranking", "facility_count", "weight"]
@@ -43,10 +44,15 @@ def facility_city_weights(weights: DataFrame) -> DataFrame:
     return weights.filter(F.col("facility_count") > 0).orderBy(F.desc("weight"), "city_id")
 
 
-def _features(weights: DataFrame, cities: DataFrame) -> DataFrame:
-    points = weights.select("city_id", "weight").join(
-        cities.select("city_id", "latitude", "longitude"), "city_id")
-    return VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+#: Cities that the first centers are drawn from.
+SEED_SAMPLE = 10_000
+
+
+def _points(weights: DataFrame, cities: DataFrame) -> DataFrame:
+    """Weight and coordinates of each city, stored, because every round reads them."""
+    ensure_checkpoint_dir(weights.sparkSession)
+    return (weights.select("city_id", "weight").join(cities.select("city_id", "latitude", "longitude"), "city_id")
+            .checkpoint())
 
 
 def _centers_array(centers) -> Column:
@@ -54,47 +60,76 @@ def _centers_array(centers) -> Column:
                      for i, c in enumerate(centers)])
 
 
-def weighted_inertia(points: DataFrame, centers) -> tuple[float, int]:
-    """Sum over points of weight × squared planar distance to the nearest center, and the number of
-    centers that are nearest to at least one point (one pass)."""
-    best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
-    row = points.agg(F.sum(F.col("weight") * best["d2"]).alias("inertia"),
-                     F.count_distinct(best["id"]).alias("used")).collect()[0]
-    return row["inertia"], row["used"]
-
-
-def best_kmeans(points: DataFrame, k: int, starts: int = 20, max_iter: int = 100, parallelism: int = 4):
-    """Fit weighted k-means from ``starts`` seeds (concurrently) and keep the lowest weighted inertia.
-
-    Starts that leave a cluster without members lose to starts that use all
-    k clusters. Returns (centers, inertia). Each fit is a distributed MLlib
-    job; the centers (k pairs of numbers) are the only thing returned to the
-    driver.
+def _first_centers(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k rows of (weight, latitude, longitude), each drawn by weight × squared distance to those before it."""
+    weight, places = sample[:, 0], sample[:, 1:]
+    chance, chosen = weight, []
+    for _ in range(k):
+        if chance.sum() <= 0:
+            chance = np.ones(len(sample))
+        chosen.append(places[rng.choice(len(sample), p=chance / chance.sum())])
+        chance = weight * np.min([((places - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+    return np.array(chosen)
+
+
+def _member_sums(fits: dict[int, np.ndarray]):
+    """Per fit and center: weight, weighted coordinates and weighted squared distances of the nearest points."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight, lat, lng = (batch.column(c).to_numpy() for c in ("weight", "latitude", "longitude"))
+            for fit, centers in fits.items():
+                d2 = (lat[:, None] - centers[:, 0]) ** 2 + (lng[:, None] - centers[:, 1]) ** 2
+                best = d2.argmin(axis=1)
+                found = [np.bincount(best, v, len(centers)) for v in (weight, weight * lat, weight * lng, weight * d2.min(axis=1))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(centers), fit)), pa.array(np.arange(len(centers))), *map(pa.array, found)],
+                    ["fit", "center", "w", "lat", "lng", "d2"])
+    return sums
+
+
+def best_fits(points: DataFrame, ks: list[int], starts: int = 20) -> dict[int, tuple[np.ndarray, float]]:
+    """For each k the centers and weighted inertia of the best of ``starts`` k-means fits.
+
+    Every fit runs until its inertia stops falling. One that leaves a cluster
+    without members loses to those that use all k. A round returns k rows
+    for each fit still moving.
     """
-    def fit(seed: int):
-        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=max_iter, tol=0.0,
-                       featuresCol="features").fit(points)
-        centers = [tuple(c) for c in model.clusterCenters()]
-        inertia, used = weighted_inertia(points, centers)
-        return used < len(centers), inertia, seed, centers
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fit, range(starts)))
-    _, inertia, _, centers = min(results, key=lambda r: (r[0], r[1], r[2]))
-    return centers, inertia
+    sample = np.array([tuple(r) for r in points.orderBy(F.xxhash64("city_id")).limit(SEED_SAMPLE)
+                       .select("weight", "latitude", "longitude").collect()])
+    if not len(sample):
+        raise ValueError("there are no cities to cluster")
+    runs = [(k, seed) for k in ks for seed in range(starts)]
+    moving = {i: _first_centers(sample, k, np.random.default_rng([k, seed])) for i, (k, seed) in enumerate(runs)}
+    settled: dict[int, tuple[bool, float, int, np.ndarray]] = {}
+    inertia = dict.fromkeys(moving, np.inf)
+    while moving:
+        rows = (points.mapInArrow(_member_sums(moving), "fit long, center long, w double, lat double, lng double, d2 double")
+                .groupBy("fit", "center").agg(*[F.sum(c).alias(c) for c in ("w", "lat", "lng", "d2")]).orderBy("fit", "center").collect())
+        sums = np.array([tuple(r) for r in rows])
+        for fit, centers in list(moving.items()):
+            w, lat, lng, d2 = sums[sums[:, 0] == fit, 2:].T
+            if d2.sum() >= inertia[fit] * (1 - 1e-12):
+                settled[fit] = (bool((w == 0).any()), d2.sum(), fit, centers)
+                del moving[fit]
+                continue
+            inertia[fit] = d2.sum()
+            used = w > 0
+            moving[fit] = centers.copy()
+            moving[fit][used] = np.column_stack([lat[used] / w[used], lng[used] / w[used]])
+    best = {k: min((settled[i] for i, (of, _) in enumerate(runs) if of == k), key=lambda r: r[:3]) for k in ks}
+    return {k: (centers, float(total)) for k, (_, total, _, centers) in best.items()}
 
 
 def refine(points: DataFrame, centers, tolerance: float = 1e-12):
     """Lloyd rounds until the centers are the weighted means of their own members.
 
     Each round is one aggregation returning k rows. No round raises the
-    weighted inertia, so the rounds come to an end. After MLlib has
-    converged this confirms the fit in one round; it also settles a fit
-    that stopped at its iteration limit, so the final clustering satisfies
-    both laws: every centroid is its members' weighted mean, and every
-    point is nearest to its own centroid.
+    weighted inertia, so the rounds come to an end. A settled fit is confirmed
+    in a round or two, with the same functions that then assign the cities, so
+    the final clustering satisfies both laws: every centroid is its members'
+    weighted mean, and every point is nearest to its own centroid.
     """
-    centers = [tuple(c) for c in centers]
+    centers = [(float(lat), float(lng)) for lat, lng in centers]
     while True:
         best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
         means = points.groupBy(best["id"].alias("c")).agg(
@@ -128,20 +163,16 @@ def assign_clusters(points: DataFrame, centers) -> DataFrame:
 
 def cluster_cities(weights: DataFrame, cities: DataFrame, k: int = 15, starts: int = 20) -> DataFrame:
     """Every city with its cluster (0..k-1) and the cluster's unrounded weighted centroid."""
-    points = _features(weights, cities).persist(StorageLevel.MEMORY_AND_DISK)
-    centers, _ = best_kmeans(points, k, starts)
-    out = assign_clusters(points, refine(points, centers)).select(
+    points = _points(weights, cities)
+    centers, _ = best_fits(points, [k], starts)[k]
+    return assign_clusters(points, refine(points, centers)).select(
         "city_id", "weight", "cluster", "centroid_latitude", "centroid_longitude")
-    return out
 
 
 def cluster_inertia_sweep(weights: DataFrame, cities: DataFrame, ks=(12, 13, 14, 15), starts: int = 20) -> DataFrame:
     """Weighted inertia of the best clustering found for each k."""
-    spark = weights.sparkSession
-    points = _features(weights, cities).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = [(int(k), float(best_kmeans(points, k, starts)[1])) for k in ks]
-    points.unpersist()
-    return spark.createDataFrame(rows, "k long, inertia double")
+    fits = best_fits(_points(weights, cities), list(ks), starts)
+    return weights.sparkSession.createDataFrame([(k, inertia) for k, (_, inertia) in fits.items()], "k long, inertia double")
 
 
 def _top_members(members: DataFrame, group_col: str, n: int) -> DataFrame:

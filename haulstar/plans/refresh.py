@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.plans.warehouse import Warehouse
+from haulstar.session import ensure_checkpoint_dir
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore
 
@@ -31,7 +32,8 @@ def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def _resolved_routes(sources: RawSources) -> DataFrame:
     """Staged routes with their lanes: a few hundred rows that carry every effect of gazetteer and regions."""
     wh = Warehouse(sources)
-    return wh.stg_routes.join(wh.lanes, "lane_id", "left")
+    ensure_checkpoint_dir(wh.spark)
+    return wh.stg_routes.join(wh.lanes, "lane_id", "left").checkpoint()
 
 
 def changed_trip_ids(old: RawSources, new: RawSources) -> DataFrame:
@@ -85,7 +87,9 @@ def refresh_route_trips(sources: RawSources, store: TableStore, changed: DataFra
     if stored is None or changed is None:
         refreshed = Warehouse(sources).fct_route_trips
     else:
-        affected = changed.select("trip_id").distinct()
+        # Stored once, since five tables are cut down to these trips.
+        ensure_checkpoint_dir(sources.spark)
+        affected = changed.select("trip_id").distinct().checkpoint()
         recomputed = Warehouse(restrict_to_trips(sources, affected)).fct_route_trips
         kept = stored.join(affected, "trip_id", "left_anti")
         refreshed = kept.unionByName(recomputed)

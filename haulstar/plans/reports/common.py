@@ -20,6 +20,13 @@ def first_id(ordered: DataFrame, id_col: str) -> Column:
     return ordered.select(id_col).limit(1).scalar()
 
 
+def beside_mean(rows: DataFrame, key: str, measures: list[str], own_label: str, mean_label: str) -> DataFrame:
+    """Two rows for each key: its own measures, and their plain mean over all rows."""
+    means = rows.agg(F.struct(F.lit(mean_label).alias("label"), *[mean_of(m).alias(m) for m in measures]).alias("m")).scalar()
+    own = F.struct(F.lit(own_label).alias("label"), *[F.col(m).cast("double").alias(m) for m in measures])
+    return rows.select(key, F.inline(F.array(own, means)))
+
+
 def top(df: DataFrame, n: int, *order: Column) -> DataFrame:
     """The first n rows in the given order (a top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulstar.config import CAPTURE_THRESHOLD, RENEGOTIATION_MARGIN
 from haulstar.functions.measures import ratio
-from haulstar.plans.reports.common import first_id, mean_of, top, value
+from haulstar.plans.reports.common import beside_mean, first_id, mean_of, top, value
 from haulstar.plans.warehouse import Warehouse
 
 
@@ -68,28 +68,45 @@ def _customer(wh: Warehouse, customer_id: str | Column | None) -> Column:
     return first_id(customer_list(wh), "customer_id") if customer_id is None else value(customer_id)
 
 
+def customer_summaries(wh: Warehouse) -> DataFrame:
+    """Lifetime figures and profile of every known customer."""
+    return _known_customers(wh)
+
+
 def customer_summary(wh: Warehouse, customer_id: str | Column | None = None) -> DataFrame:
     """Lifetime figures and profile of one customer (the first of the customer list by default)."""
-    return _known_customers(wh).filter(F.col("customer_id") == _customer(wh, customer_id))
+    return customer_summaries(wh).filter(F.col("customer_id") == _customer(wh, customer_id))
+
+
+def customer_months(wh: Warehouse) -> DataFrame:
+    """Monthly revenue, service and potential of every customer."""
+    return wh.fct_customer_monthly.select(
+        "customer_id", "dispatch_month", "total_revenue", "on_time_delivery_pct", "avg_detention_per_trip",
+        (F.col("annual_revenue_potential") / F.lit(12.0)).alias("monthly_potential"))
 
 
 def customer_monthly(wh: Warehouse, customer_id: str | Column | None = None) -> DataFrame:
     """Monthly revenue, on-time rate, detention per trip and monthly potential of one customer."""
     return (
-        wh.fct_customer_monthly.filter(F.col("customer_id") == _customer(wh, customer_id))
-        .select("dispatch_month", "total_revenue", "on_time_delivery_pct", "avg_detention_per_trip",
-                (F.col("annual_revenue_potential") / F.lit(12.0)).alias("monthly_potential"))
+        customer_months(wh).filter(F.col("customer_id") == _customer(wh, customer_id)).drop("customer_id")
         .orderBy("dispatch_month")
     )
 
 
+PEER_MEASURES = ["avg_revenue_per_trip", "on_time_delivery_pct", "accessorial_pct"]
+
+
+def customer_peer_comparisons(wh: Warehouse) -> DataFrame:
+    """Every customer against the plain portfolio average."""
+    return beside_mean(wh.fct_customers_summary, "customer_id", PEER_MEASURES, "This Customer", "Portfolio Average")
+
+
 def customer_peer_comparison(wh: Warehouse, customer_id: str | Column | None = None) -> DataFrame:
     """One customer against the plain portfolio average on revenue per trip, on-time rate and accessorials."""
-    measures = ["avg_revenue_per_trip", "on_time_delivery_pct", "accessorial_pct"]
     summaries = wh.fct_customers_summary
     this = summaries.filter(F.col("customer_id") == _customer(wh, customer_id)).select(
-        F.lit("This Customer").alias("label"), *measures)
-    portfolio = summaries.agg(F.lit("Portfolio Average").alias("label"), *[mean_of(m).alias(m) for m in measures])
+        F.lit("This Customer").alias("label"), *PEER_MEASURES)
+    portfolio = summaries.agg(F.lit("Portfolio Average").alias("label"), *[mean_of(m).alias(m) for m in PEER_MEASURES])
     return this.unionByName(portfolio)
 
 

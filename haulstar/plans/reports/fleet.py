@@ -61,9 +61,14 @@ def _truck(wh: Warehouse, truck_id: str | Column | None) -> Column:
     return first_id(truck_list(wh), "truck_id") if truck_id is None else value(truck_id)
 
 
+def truck_summaries(wh: Warehouse) -> DataFrame:
+    """Lifetime figures of every truck with its age."""
+    return _with_age(wh, wh.fct_trucks_summary)
+
+
 def truck_summary(wh: Warehouse, truck_id: str | Column | None = None) -> DataFrame:
     """Lifetime figures of one truck (idle ones too) with its age."""
-    return _with_age(wh, wh.fct_trucks_summary.filter(F.col("truck_id") == _truck(wh, truck_id)))
+    return truck_summaries(wh).filter(F.col("truck_id") == _truck(wh, truck_id))
 
 
 def truck_monthly(wh: Warehouse, truck_id: str | Column | None = None) -> DataFrame:
@@ -71,12 +76,17 @@ def truck_monthly(wh: Warehouse, truck_id: str | Column | None = None) -> DataFr
     return wh.fct_fleet_monthly.filter(F.col("truck_id") == _truck(wh, truck_id)).orderBy("month")
 
 
+def maintenance_logs(wh: Warehouse) -> DataFrame:
+    """Service history of every truck."""
+    return wh.fct_truck_maintenance.select(
+        "truck_id", "maintenance_id", "maintenance_date", "maintenance_type", "service_description", "total_cost",
+        "downtime_hours", "opportunity_cost")
+
+
 def maintenance_log(wh: Warehouse, truck_id: str | Column | None = None) -> DataFrame:
     """Service history of one truck, newest first."""
     return (
-        wh.fct_truck_maintenance.filter(F.col("truck_id") == _truck(wh, truck_id))
-        .select("maintenance_id", "maintenance_date", "maintenance_type", "service_description", "total_cost",
-                "downtime_hours", "opportunity_cost")
+        maintenance_logs(wh).filter(F.col("truck_id") == _truck(wh, truck_id)).drop("truck_id")
         .orderBy(F.desc_nulls_last("maintenance_date"), "maintenance_id")
     )
 

@@ -42,7 +42,8 @@ class Run:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write one table of this run (the folder is new, so nothing is replaced) and read it back."""
-        writer = df.write.mode("errorifexists")
+        # Rows of one partition meet before they are written, else every task writes a file for each.
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

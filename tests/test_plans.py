@@ -153,6 +153,17 @@ def test_refresh_follows_changed_regions(spark, data_dir, scratch_dir):
     assert compare_rows(spark_rows(refreshed), spark_rows(rebuilt)) == []
 
 
+def test_inertia_sweep_finds_separate_groups(spark):
+    """Three places with four cities each, 0.1 degrees around them: the exact inertia is known for k = 3."""
+    around = [(0.1, 0.0), (-0.1, 0.0), (0.0, 0.1), (0.0, -0.1)]
+    rows = [(f"C{i}{j}", 2.0, lat + a, lng + b) for i, (lat, lng) in enumerate([(30.0, -80.0), (40.0, -90.0), (45.0, -120.0)])
+            for j, (a, b) in enumerate(around)]
+    cities = spark.createDataFrame(rows, "city_id string, weight double, latitude double, longitude double")
+    found = {r.k: r.inertia for r in clustering.cluster_inertia_sweep(cities.select("city_id", "weight"), cities, ks=(2, 3, 4), starts=5).collect()}
+    assert found[3] == pytest.approx(12 * 2.0 * 0.01)
+    assert found[2] > found[3] > found[4]
+
+
 def test_redrawn_regions_carry_all_freight(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     found = ep.redraw_regions(spark, folder, k=4, starts=2).collect()
