@@ -7,9 +7,9 @@ words occur. Adjoining places join into the longest verbatim matches.
 Suffixes whose first words are in no benchmark item cannot match and are left
 out before sorting.
 
-The texts are read once, and no text moves between machines. The benchmark
-items go to every executor; their size is checked first, and larger sets are
-worked through in blocks by ``decontaminate``.
+No text moves between machines. The benchmark items go to every executor; their
+size is checked first, and larger sets are worked through in blocks, for each of
+which the texts are read once.
 
 Null texts have no words and are clean. Items without a word match nothing; an
 item shorter than a window is looked up whole. Repeated items and items with
@@ -19,6 +19,7 @@ equal ids count once. Without items nothing is contaminated.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -28,13 +29,14 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
 #: UTF-8 bytes of benchmark text that are sent to the executors at once.
-ITEM_BYTES = 32 << 20
+ITEM_BYTES = 4 << 20
 #: Documents are indexed together up to so many words.
 _SHARD_WORDS = 1 << 20
 #: A-Z in lower case; every ASCII character but digits and letters parts words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
-MATCH_TYPE = "n_words long, n_hit long, longest long, item_ids array<string>"
+#: Words of a text, start and end of each unbroken run of words inside matches, ids of the items found.
+MATCH_TYPE = "n_words long, runs array<array<long>>, item_ids array<string>"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -61,8 +63,8 @@ class PassageIndex:
         self.first = np.array([p.ljust(width, b"\0") for p in packed], dtype=f"S{width}")
         self.last = np.array([p.ljust(width, b"\xff") for p in packed], dtype=f"S{width}")
 
-    def search(self, shard: list[np.ndarray]) -> list[tuple[int, int, int, list[str]]]:
-        """For each document, given as word numbers with 0 for unknown words: words, hit words, longest match, items."""
+    def search(self, shard: list[np.ndarray]) -> list[tuple[int, list[list[int]], list[str]]]:
+        """The fields of ``MATCH_TYPE`` for each document, given as word numbers with 0 for unknown words."""
         gap = np.zeros(self.window, dtype=np.uint32)
         text = np.concatenate([x for ids in shard for x in (ids, gap)] or [gap])
         starts = np.cumsum([0] + [len(ids) + self.window for ids in shard])
@@ -87,10 +89,10 @@ class PassageIndex:
         edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0]))))
         run_at, run_length = edges[::2], edges[1::2] - edges[::2]
         of = np.searchsorted(starts, run_at, "right") - 1
-        n_hit, longest = np.zeros(len(shard), dtype=np.int64), np.zeros(len(shard), dtype=np.int64)
-        np.add.at(n_hit, of, run_length)
-        np.maximum.at(longest, of, run_length)
-        return [(len(ids), int(n), int(m), sorted(o)) for ids, n, m, o in zip(shard, n_hit, longest, owners)]
+        runs: list[list[list[int]]] = [[] for _ in shard]
+        for d, at, end in zip(of.tolist(), (run_at - starts[of]).tolist(), (run_at + run_length - starts[of]).tolist()):
+            runs[d].append([at, end])
+        return [(len(ids), r, sorted(o)) for ids, r, o in zip(shard, runs, owners)]
 
     def number(self, text: str | None) -> np.ndarray:
         words = split_words(text)
@@ -98,7 +100,7 @@ class PassageIndex:
 
 
 def passage_matches(text: Column | str, index: PassageIndex) -> Column:
-    """A struct of ``MATCH_TYPE`` for each text: words, words inside matches, longest match, ids of the items found."""
+    """A struct of ``MATCH_TYPE`` for each text."""
 
     @F.pandas_udf(MATCH_TYPE)
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -111,7 +113,7 @@ def passage_matches(text: Column | str, index: PassageIndex) -> Column:
                     rows += index.search(shard)
                     shard, size = [], 0
             rows += index.search(shard)
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "longest", "item_ids"])
+            yield pd.DataFrame(rows, columns=["n_words", "runs", "item_ids"])
 
     return search(text)
 
@@ -128,14 +130,40 @@ def _index(items: DataFrame, window: int) -> PassageIndex:
 
 
 def match_report(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, limit: int = ITEM_BYTES) -> DataFrame:
-    """doc_id with the fields of ``MATCH_TYPE``. ``items`` (item_id, text) must hold at most ``limit`` bytes of text."""
-    if len(_blocks(items, limit)) > 1:
-        raise ValueError(f"the items hold more than {limit} bytes of text; report on them in parts")
-    return docs.select("doc_id", passage_matches("text", _index(items, window)).alias("m")).select("doc_id", "m.*")
+    """Per document: doc_id, n_words, n_hit (words inside matches), longest (words of the longest match) and item_ids."""
+    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
+    blocks = _blocks(items, limit)
+    found = docs.select("doc_id", *key, passage_matches("text", _index(blocks[0], window)).alias("m")).select("doc_id", "_id", "_text", "m.*")
+    if len(blocks) > 1:
+        # Only documents with matches are stored from further blocks; equal rows match alike and count once.
+        more = [docs.select(*key, passage_matches("text", _index(b, window)).alias("m")).where(F.size("m.runs") > 0)
+                .select("_id", "_text", F.lit(n).alias("_block"), "m.runs", "m.item_ids")
+                .dropDuplicates(["_id", "_text", "_block"]) for n, b in enumerate(blocks[1:])]
+        also = reduce(DataFrame.unionByName, more).groupBy("_id", "_text").agg(
+            F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("item_ids")).alias("item_ids"))
+        same = F.col("f._id").eqNullSafe(F.col("a._id")) & (F.col("f._text") == F.col("a._text"))
+        both = [F.when(F.col(f"a.{c}").isNull(), F.col(f"f.{c}")).otherwise(F.concat(f"f.{c}", f"a.{c}")).alias(c) for c in ("runs", "item_ids")]
+        found = found.alias("f").join(also.alias("a"), same, "left").select("f.doc_id", "f.n_words", *both)
+    # Runs that overlap or touch are one match.
+    none = F.lit(0).cast("long")
+    merged = F.aggregate(
+        F.sort_array("runs"), F.struct(none.alias("hit"), none.alias("longest"), none.alias("start"), none.alias("end")),
+        lambda m, run: _extended(m, F.when(run[0] <= m["end"], m["start"]).otherwise(run[0]), run))
+    return (found.withColumn("_m", merged)
+            .select("doc_id", "n_words", F.col("_m.hit").alias("n_hit"), F.col("_m.longest").alias("longest"),
+                    F.sort_array(F.array_distinct("item_ids")).alias("item_ids")))
+
+
+def _extended(match: Column, start: Column, run: Column) -> Column:
+    """The totals after one more run, which belongs to a match that begins at ``start``."""
+    end = F.greatest(match["end"], run[1])
+    new_words = end - F.greatest(match["end"], run[0])
+    return F.struct((match["hit"] + new_words).alias("hit"), F.greatest(match["longest"], end - start).alias("longest"),
+                    start.alias("start"), end.alias("end"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, limit: int = ITEM_BYTES) -> DataFrame:
     """``docs`` without the documents that hold a window of any item, for item sets of any size."""
     for block in _blocks(items, limit):
-        docs = docs.where(passage_matches("text", _index(block, window))["n_hit"] == 0)
+        docs = docs.where(F.size(passage_matches("text", _index(block, window))["runs"]) == 0)
     return docs

@@ -127,12 +127,18 @@ def plain_matches(text, items):
 def test_benchmark_passages(spark):
     rng = random.Random(3)
     vocabulary = ["the", "of", "Ä", "ß1", "x", "y9", "and", "to"]
-    text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+
+    def text(n):
+        return " ".join(rng.choice(vocabulary) for _ in range(n))
+
     items = [(1, text(30)), (2, text(12)), (30, "zz Qq"), (4, None), (5, "!!"), (6, text(10)), (6, text(11)), (7, "the of the of the of the of the of the of")]
     docs = [None, "", "...", text(400), "a " + items[0][1].upper() + ". b", items[0][1][9:], "x-zz,qq-zz qq", "The of " * 30,
             items[1][1] + " " + items[1][1], "qq zz", items[5][1] + text(50)] + [text(25) + items[5][1] for _ in range(5)]
-    found = match_report(docs_of(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
-    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found.collect()} == {i: plain_matches(t, items) for i, t in enumerate(docs)}
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = match_report(docs_of(spark, docs), table).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == {i: plain_matches(t, items) for i, t in enumerate(docs)}
+    in_blocks = match_report(docs_of(spark, docs), table, limit=100).collect()
+    assert sorted(in_blocks) == sorted(found)
 
 
 def test_contaminated_documents_go_also_with_items_in_blocks(spark):
@@ -141,8 +147,6 @@ def test_contaminated_documents_go_also_with_items_in_blocks(spark):
     for limit in (1 << 20, 200):
         kept = decontaminate(docs, items, limit=limit)
         assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3] and kept.columns == docs.columns
-    with pytest.raises(ValueError):
-        match_report(docs, items, limit=200)
     assert decontaminate(docs, items.limit(0)).count() == 4
 
 
