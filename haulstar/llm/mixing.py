@@ -7,7 +7,8 @@ the earliest deadline keeps every source within one block of its target share
 at every point. Weights are whole blocks per period, so the plan of one period
 repeats and is the only part that is worked out in order; it has one row per
 slot of the period. Documents find their block by running sums over hash
-ranges of their source, so a source with a third of all rows is split.
+ranges of their source. The ranges hold a bounded number of documents at any
+corpus size, so a source with a third of all rows is split as finely as others.
 
 Every document comes exactly once. When a source runs out, its slots stay
 empty and the others go on in their proportion. Documents of a source are in
@@ -26,7 +27,8 @@ BLOCK_CHARS = 100_000
 PERIOD = 1000
 #: Default weights are source sizes to this power, which lifts small sources.
 SMOOTHING = 0.7
-_RANGES = 1024
+#: Documents of all sources in one hash range, on average; no task sorts more of one source at a time.
+RANGE_DOCS = 2000
 
 
 def quotas(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -60,8 +62,9 @@ def mix_order(docs: DataFrame, weights: dict[str, float] | None = None, block_si
     """
     size = F.greatest(F.coalesce(F.char_length("text"), F.lit(0)), F.lit(1)).cast("long") if by_characters else F.lit(1).cast("long")
     own = [c for c in docs.columns if c not in ("slot", "turn")]
+    n_ranges = docs.count() // RANGE_DOCS + 1
     keyed = (docs.select(*own, F.coalesce("source", F.lit("")).alias("_source"), size.alias("_size"), F.xxhash64("doc_id").alias("turn"))
-             .withColumn("_range", F.pmod("turn", F.lit(_RANGES))))
+             .withColumn("_range", F.pmod("turn", F.lit(n_ranges))))
     ranges = keyed.groupBy("_source", "_range").agg(F.sum("_size").alias("_sum"))
     sizes = {r["_source"]: float(r["n"]) for r in ranges.groupBy("_source").agg(F.sum("_sum").alias("n")).collect()}
     if not sizes:
