@@ -127,11 +127,11 @@ def _avg_daily_revenue() -> Column:
     return ratio("total_revenue", days_between("first_trip_date", "last_trip_date"))
 
 
-def _route_measures(completed_by: str = "load_status") -> dict[str, Column]:
-    """The profitability measures shared by route, lane and lane-month rollups, by output name."""
+def _route_measures() -> dict[str, Column]:
+    """The profitability measures that route, lane and lane-month rollups derive from ``route_activity``, by output name."""
     measures = {
-        "total_trips": F.count(F.lit(1)),
-        "trips_completed": _completed(completed_by),
+        "total_trips": F.sum("trips"),
+        "trips_completed": F.sum("trips_completed"),
         "total_revenue": F.sum("total_revenue"),
         "total_fuel_cost": F.sum("fuel_cost_total"),
         "total_net_revenue_after_fuel": F.sum("net_revenue_after_fuel"),
@@ -139,7 +139,7 @@ def _route_measures(completed_by: str = "load_status") -> dict[str, Column]:
         "total_weight_lbs": F.sum("weight_lbs"),
         "total_detention_minutes": F.sum("total_detention_minutes"),
         "total_estimated_detention_cost": F.sum("estimated_detention_cost"),
-        "revenue_per_mile": ratio(F.sum("total_revenue"), F.sum(effective_miles())),
+        "revenue_per_mile": ratio(F.sum("total_revenue"), F.sum("effective_miles")),
         "avg_mph": ratio(F.sum("actual_distance_miles"), F.sum("actual_duration_hours")),
         "distance_variance_pct": ratio(F.sum("distance_variance_miles"), F.sum("typical_distance_miles")),
         "route_count": F.count_distinct("route_id"),
@@ -355,35 +355,60 @@ def fct_customers_summary(customer_trips: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- route rollups
 
-def fct_lane_monthly(route_trips: DataFrame) -> DataFrame:
+ROUTE_ACTIVITY_KEYS = ["route_id", "lane_id", "origin_region_id", "destination_region_id", "lane_type", "dispatch_month"]
+_ROUTE_ACTIVITY_SUMS = [
+    "total_revenue", "fuel_cost_total", "net_revenue_after_fuel", "weight_lbs", "total_detention_minutes",
+    "estimated_detention_cost", "actual_distance_miles", "actual_duration_hours", "distance_variance_miles",
+    "typical_distance_miles",
+]
+
+
+def route_activity(route_trips: DataFrame) -> DataFrame:
+    """Trips and summed measures per route, lane and month.
+
+    The rollups and reports on routes, lanes, regions and the whole fleet are
+    sums over these rows, so the trip fact is read once and only this small
+    table is split into credits or counted for distinct values.
+    """
+    return route_trips.groupBy(*ROUTE_ACTIVITY_KEYS).agg(
+        F.count(F.lit(1)).alias("trips"),
+        _completed("load_status").alias("trips_completed"),
+        F.min("dispatch_date").alias("first_trip_date"),
+        F.max("dispatch_date").alias("last_trip_date"),
+        F.sum(effective_miles()).alias("effective_miles"),
+        *[F.sum(c).alias(c) for c in _ROUTE_ACTIVITY_SUMS],
+    )
+
+
+def _activity_span() -> list[Column]:
+    return [F.min("first_trip_date").alias("first_trip_date"), F.max("last_trip_date").alias("last_trip_date")]
+
+
+def fct_lane_monthly(activity: DataFrame) -> DataFrame:
     m = _route_measures()
-    m["trip_count"] = F.count(F.lit(1)).alias("trip_count")
+    m["trip_count"] = F.sum("trips").alias("trip_count")
     order = ["trip_count", "trips_completed", "route_count", "total_revenue", "total_fuel_cost",
              "total_net_revenue_after_fuel", "net_revenue_after_fuel_pct", "revenue_per_mile",
              "distance_variance_pct", "avg_mph", "total_weight_lbs", "total_detention_minutes",
              "total_estimated_detention_cost"]
-    return route_trips.groupBy(
+    return activity.groupBy(
         "lane_id", "origin_region_id", "destination_region_id", "lane_type", "dispatch_month",
     ).agg(*[m[n] for n in order])
 
 
-def fct_routes_summary(route_trips: DataFrame) -> DataFrame:
+def fct_routes_summary(activity: DataFrame) -> DataFrame:
     m = _route_measures()
-    return route_trips.groupBy("route_id").agg(*_trip_span(), *[m[n] for n in _ROUTE_SUMMARY_MEASURES])
+    return activity.groupBy("route_id").agg(*_activity_span(), *[m[n] for n in _ROUTE_SUMMARY_MEASURES])
 
 
-def fct_lanes_summary(route_trips: DataFrame) -> DataFrame:
+def fct_lanes_summary(activity: DataFrame) -> DataFrame:
     m = _route_measures()
-    return route_trips.groupBy("lane_id").agg(
-        m["route_count"], *_trip_span(), *[m[n] for n in _ROUTE_SUMMARY_MEASURES])
+    return activity.groupBy("lane_id").agg(
+        m["route_count"], *_activity_span(), *[m[n] for n in _ROUTE_SUMMARY_MEASURES])
 
 
-def fct_regions_summary(route_trips: DataFrame) -> DataFrame:
-    """Trips credited to the origin region and, for over-the-road lanes, also to the destination.
-
-    The two credits come from one scan by exploding a two-element array, so
-    the fact is read once.
-    """
+def fct_regions_summary(activity: DataFrame) -> DataFrame:
+    """Trips credited to the origin region and, for over-the-road lanes, also to the destination."""
     credits = F.filter(
         F.array(
             F.struct(F.col("origin_region_id").alias("region_id"), F.lit("origin").alias("direction")),
@@ -393,16 +418,16 @@ def fct_regions_summary(route_trips: DataFrame) -> DataFrame:
         ),
         lambda c: c.isNotNull(),
     )
-    credited = route_trips.select(
-        "route_id", "lane_id", "total_revenue", "net_revenue_after_fuel", "total_detention_minutes",
+    credited = activity.select(
+        "route_id", "lane_id", "trips", "total_revenue", "net_revenue_after_fuel", "total_detention_minutes",
         "estimated_detention_cost", F.explode(credits).alias("credit"),
     ).select("*", F.col("credit.region_id").alias("region_id"), F.col("credit.direction").alias("direction"))
     as_origin = F.col("direction") == F.lit("origin")
     as_destination = F.col("direction") == F.lit("destination")
     return credited.groupBy("region_id").agg(
-        F.count_if(as_origin).alias("total_trips_as_origin"),
-        F.count_if(as_destination).alias("total_trips_as_destination"),
-        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(F.when(as_origin, F.col("trips")).otherwise(0)).alias("total_trips_as_origin"),
+        F.sum(F.when(as_destination, F.col("trips")).otherwise(0)).alias("total_trips_as_destination"),
+        F.sum("trips").alias("total_trips"),
         sum_if(as_origin, "total_revenue").alias("total_revenue_as_origin"),
         sum_if(as_destination, "total_revenue").alias("total_revenue_as_destination"),
         F.sum("total_revenue").alias("total_revenue"),

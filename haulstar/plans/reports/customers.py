@@ -112,7 +112,7 @@ def customer_peer_comparison(wh: Warehouse, customer_id: str | Column | None = N
 
 def fleet_margin(wh: Warehouse) -> DataFrame:
     """The fleet's net margin after fuel as one number."""
-    return wh.fct_route_trips.agg(
+    return wh.route_activity.agg(
         ratio(F.sum("net_revenue_after_fuel"), F.sum("total_revenue")).alias("fleet_net_margin_pct"))
 
 

@@ -93,9 +93,9 @@ def _od_matrix(wh: Warehouse) -> DataFrame:
     dest = F.broadcast(names.select(F.col("region_id").alias("destination_region_id"),
                                     F.col("region_name").alias("dest_region")))
     return (
-        wh.fct_route_trips.join(origin, "origin_region_id", "inner").join(dest, "destination_region_id", "inner")
+        wh.route_activity.join(origin, "origin_region_id", "inner").join(dest, "destination_region_id", "inner")
         .groupBy("origin_region", "dest_region").agg(
-            F.count(F.lit(1)).alias("trips"),
+            F.sum("trips").alias("trips"),
             F.sum("total_revenue").alias("revenue"),
             ratio(F.sum("net_revenue_after_fuel"), F.sum("total_revenue")).alias("margin_pct"),
         )

@@ -218,21 +218,25 @@ class Warehouse:
     def fct_customers_summary(self) -> DataFrame:
         return self._memo("fct_customers_summary", lambda: facts.fct_customers_summary(self.fct_customer_trips))
 
+    @property
+    def route_activity(self) -> DataFrame:
+        return self._memo("route_activity", lambda: facts.route_activity(self.fct_route_trips))
+
     @property
     def fct_lane_monthly(self) -> DataFrame:
-        return self._memo("fct_lane_monthly", lambda: facts.fct_lane_monthly(self.fct_route_trips))
+        return self._memo("fct_lane_monthly", lambda: facts.fct_lane_monthly(self.route_activity))
 
     @property
     def fct_routes_summary(self) -> DataFrame:
-        return self._memo("fct_routes_summary", lambda: facts.fct_routes_summary(self.fct_route_trips))
+        return self._memo("fct_routes_summary", lambda: facts.fct_routes_summary(self.route_activity))
 
     @property
     def fct_lanes_summary(self) -> DataFrame:
-        return self._memo("fct_lanes_summary", lambda: facts.fct_lanes_summary(self.fct_route_trips))
+        return self._memo("fct_lanes_summary", lambda: facts.fct_lanes_summary(self.route_activity))
 
     @property
     def fct_regions_summary(self) -> DataFrame:
-        return self._memo("fct_regions_summary", lambda: facts.fct_regions_summary(self.fct_route_trips))
+        return self._memo("fct_regions_summary", lambda: facts.fct_regions_summary(self.route_activity))
 
     @property
     def fct_facilities_summary(self) -> DataFrame:
