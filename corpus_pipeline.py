@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.llm.decontaminate import decontaminate
-from haulstar.llm.language_id import UNKNOWN, language_of, train_language_model
+from haulstar.llm.language_id import UNKNOWN, has_letter, language_of, train_language_model
 from haulstar.llm.mixing import mix_sources
 from haulstar.llm.queries import held_out, read_table, token_counts
 from haulstar.llm.simhash import drop_near_copies
@@ -22,8 +22,10 @@ from haulstar.session import ensure_checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    model = train_language_model(docs.where(~held_out()))
+    """Drop documents without text in any language. Where no labels teach a model, all that hold a letter stay."""
+    model = train_language_model(docs.where(~held_out())) if "lang" in docs.columns else None
+    if model is None or not model.families:
+        return docs.where(has_letter("text"))
     return docs.where(language_of("text", model)["lang"] != UNKNOWN)
 
 

@@ -141,6 +141,17 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether each text holds a letter, as the model sees it; false for null texts."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in texts:
+            yield pd.Series([t is not None and _LETTER.search(t) is not None for t in part], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` beside its columns other than these two."""
     return (docs.withColumn("_language", language_of("text", model))

@@ -233,3 +233,16 @@ def test_pipeline(spark, data_dir, folder):
     assert 0.6 * n < result.count() <= n
     last = result.orderBy("start").tail(1)[0]
     assert last.start + last.n_tokens == result.groupBy().sum("n_tokens").first()[0]
+
+
+def test_pipeline_keeps_documents_without_language_labels(spark, scratch_dir):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    rows = [(i, prose(rng, 50), "a", None) for i in range(12)] + [(12, None, "a", None), (13, "12 !?", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    items = spark.createDataFrame([(1, "a question that no document holds")], "item_id long, text string")
+    for name, table in (("null", docs), ("none", docs.drop("lang"))):
+        table.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+        items.write.parquet(f"{scratch_dir}/{name}/benchmark.parquet")
+        assert sorted(r.doc_id for r in corpus_pipeline.run(spark, f"{scratch_dir}/{name}").collect()) == list(range(12))
