@@ -30,7 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstar.llm.components import connected_components
@@ -159,8 +159,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             .mapInArrow(_link_partition(max_bits), "a long, b long"))
 
 
-def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: doc_id, fingerprint (long) and component_id, the smallest doc_id of its group."""
+def _with_first(docs: DataFrame, order: Column, words: int, max_bits: int) -> DataFrame:
+    """``docs`` without its text, with each row's fingerprint and ``first``, the smallest ``order`` in its group."""
 
     @F.pandas_udf("long")
     def fingerprints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -168,17 +168,40 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
             yield pd.Series([fingerprint(t, words) for t in part], dtype="int64")
 
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select("doc_id", fingerprints("text").alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    marked = docs.withColumn("fingerprint", fingerprints("text")).drop("text").checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min(order).alias("first"))
     groups = connected_components(fingerprint_links(distinct, max_bits))
     members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = members.join(smallest, "component").select("fingerprint", F.col("smallest").alias("first"))
+    return marked.join(named, "fingerprint")
+
+
+def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row per document: doc_id, fingerprint (long) and component_id, the smallest doc_id of its group."""
+    return _with_first(docs.select("doc_id", "text"), F.col("doc_id"), words, max_bits).select(
+        "doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest doc_id. Rows without a doc_id stay."""
-    copies = (simhash_groups(docs, words, max_bits).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group: one with its smallest doc_id, or with none if the whole group has none.
+
+    Rows are told apart by doc_id and text, so different texts may share a
+    doc_id. Of rows equal in both, any one stays.
+    """
+    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
+    order = F.struct(F.col("_id").isNull().alias("no_id"), "_id", "_text")
+    rows = (_with_first(docs.select(*key, "text"), order, words, max_bits)
+            .groupBy("_id", "_text").agg(F.max(order == F.col("first")).alias("_stays"), F.count(F.lit(1)).alias("_n"))
+            .where("not _stays or _n > 1").select("_id", "_text", "_stays").checkpoint())
+
+    def same(other: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(other["_id"]) & (F.xxhash64(docs["text"]) == other["_text"])
+
+    kept = docs.join(rows, same(rows), "left_anti")
+    repeated = rows.where("_stays")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same(repeated), "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return kept.unionByName(once.select(*docs.columns))

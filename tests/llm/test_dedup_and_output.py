@@ -101,6 +101,16 @@ def test_near_duplicate_groups(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(14)
+    a, b, c, d, e, f = (prose(rng, 300) for _ in range(6))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (3, d), (3, e), (4, e), (0, d), (5, f)]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, n int")
+    kept = drop_near_copies(docs)
+    assert sorted((r.text, -1 if r.doc_id is None else r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, -1), (c, -1), (d, 0), (e, 3), (f, 5)])
+    assert kept.columns == docs.columns and all(rows[r.n] == (r.doc_id, r.text) for r in kept.collect())
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(1000, i) for i in range(1001, 1100)]
