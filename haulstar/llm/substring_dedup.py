@@ -2,13 +2,17 @@
 
 A gear rolling hash covers the last 16 bytes at the end of each word. A chunk
 ends where that hash is the lowest among the nearest word ends, so an insertion
-shifts only the chunks it touches, and hardly any chunk gets long. Chunks are
-compared by digest over the whole corpus. The first occurrence of a chunk, by
-doc_id and position, stays. Later ones are removed where they form a run of
-at least ``min_words`` words; shorter repeats are ordinary phrases and stay.
+shifts only the chunks it touches, and hardly any chunk gets long.
+
+Passages are compared by digest over the whole corpus. A passage is a shortest
+row of neighbouring chunks that holds ``min_words`` words, counted from its first
+chunk on or from its last one back; together these cover every longer copy, and
+phrases that come from different places never add up to one. The first occurrence
+of a passage, by doc_id and position, stays. Later ones are removed; shorter
+repeats are ordinary phrases and stay.
 
 Digests are counted with partial sums before they move, and met again in a
-join that Spark can split, so a chunk that a third of all documents share does
+join that Spark can split, so a passage that a third of all documents share does
 no harm. Texts move once.
 
 Null texts stay null. Rows that repeat a doc_id are one document and don't
@@ -17,7 +21,7 @@ remove each other. Rows without a doc_id are never changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -32,6 +36,8 @@ REACH_WORDS = 3
 MIN_WORDS = 12
 _BLOCK = 1 << 20
 _WINDOW = 16
+#: A passage's place is its start, shifted by so many bits, plus its length; both are below 2 GB.
+_LENGTH_BITS = 31
 _GEAR = np.array([int.from_bytes(blake2b(bytes([b]), digest_size=4).digest()) for b in range(256)], dtype=np.uint32)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -60,19 +66,29 @@ def chunk_ends(data: bytes, reach: int = REACH_WORDS) -> tuple[np.ndarray, np.nd
     return ends, np.diff(words, prepend=0)
 
 
-def chunks(docs: DataFrame, reach: int = REACH_WORDS) -> DataFrame:
-    """All chunks of all documents: doc_id, start and end (bytes), n_words, digest."""
-    fields = [("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int32()), ("digest", pa.int64())]
+def passage_bounds(ends: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end positions of the shortest rows of chunks with ``min_words`` words, from each chunk on and back."""
+    bounds, total = np.append(0, ends), np.append(0, np.cumsum(words))
+    every = np.arange(len(total))
+    last = np.searchsorted(total, total + min_words, "left")
+    first = np.searchsorted(total, total - min_words, "right") - 1
+    on, back = last < len(total), first >= 0
+    rows = np.unique(np.append(every[on] * len(total) + last[on], first[back] * len(total) + every[back]))
+    return bounds[rows // len(total)], bounds[rows % len(total)]
+
+
+def passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
+    """The passages of all documents that are compared: doc_id, place, digest."""
+    fields = [("doc_id", pa.int64()), ("place", pa.int64()), ("digest", pa.int64())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for row, doc_id in enumerate(ids):
                 data = (texts[row].as_py() or "").encode("utf-8", "replace")
-                ends, words = chunk_ends(data, reach)
-                starts = np.append(0, ends[:-1])[:len(ends)]
+                starts, ends = passage_bounds(*chunk_ends(data, reach), min_words)
                 digests = [xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
-                out.append((np.full(len(ends), doc_id), starts, ends, words, np.array(digests, dtype="<u8").view("<i8")))
+                out.append((np.full(len(ends), doc_id), (starts << _LENGTH_BITS) + ends - starts, np.array(digests, dtype="<u8").view("<i8")))
                 size = sum(len(o[0]) for o in out) if row % 256 == 0 else 0
                 if size > _BLOCK or row == len(ids) - 1:
                     yield pa.RecordBatch.from_arrays(
@@ -81,34 +97,36 @@ def chunks(docs: DataFrame, reach: int = REACH_WORDS) -> DataFrame:
 
     out: list = []
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(cut, "doc_id long, start long, end long, n_words int, digest long"))
+            .mapInArrow(cut, "doc_id long, place long, digest long"))
 
 
-def _runs(spans: list, min_words: int) -> list[tuple[int, int]]:
-    """Unbroken runs of repeated chunks that hold enough words."""
+def _runs(places: Iterable[int]) -> list[tuple[int, int]]:
+    """Start and end of each stretch that repeated passages cover."""
     runs: list[list[int]] = []
-    for start, end, n_words in sorted(set(map(tuple, spans))):
-        if runs and runs[-1][1] == start:
-            runs[-1][1], runs[-1][2] = end, runs[-1][2] + n_words
+    for place in sorted(places):
+        start = place >> _LENGTH_BITS
+        end = start + (place & ((1 << _LENGTH_BITS) - 1))
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
         else:
-            runs.append([start, end, n_words])
-    return [(start, end) for start, end, n in runs if n >= min_words]
+            runs.append([start, end])
+    return [(start, end) for start, end in runs]
 
 
 def remove_repeated_passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_removed``, the bytes cut from each."""
-    parts = chunks(docs, reach)
-    repeated = (parts.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
+    parts = passages(docs, reach, min_words)
+    repeated = (parts.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
                 .where("n > 1").select("digest", "first"))
-    later = (parts.join(repeated, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-             .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "end", "n_words")).alias("_later")))
+    later = (parts.join(repeated, "digest").where(F.struct("doc_id", "place") != F.col("first"))
+             .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("place").alias("_later")))
 
     @F.pandas_udf("text string, n_removed long")
     def cleaned(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for part, spans in texts:
             rows = []
             for text, later in zip(part, spans):
-                runs = [] if text is None or later is None else _runs([(s["start"], s["end"], s["n_words"]) for s in later], min_words)
+                runs = [] if text is None or later is None else _runs(map(int, later))
                 if runs:
                     data = text.encode("utf-8", "replace")
                     kept = zip([0] + [e for _, e in runs], [s for s, _ in runs] + [len(data)])

@@ -134,6 +134,22 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_phrases_from_different_places_are_no_passage(spark):
+    rng = random.Random(15)
+
+    def always_ends_a_chunk(word):
+        for _ in range(40):
+            head = f"{prose(rng, 6)} {word} "
+            if len(head) not in chunk_ends(f"{head}{prose(rng, 6)}".encode())[0]:
+                return False
+        return True
+
+    mark = next(w for w in ("".join(rng.choice("abcdefgh") for _ in range(16)) for _ in range(20_000)) if always_ends_a_chunk(w))
+    a, b, c, d = (f"{prose(rng, 4)} {mark}" for _ in range(4))
+    texts = [f"{prose(rng, 20)} {mark} {part} {prose(rng, 20)}" for part in (f"{a} {b}", f"{b} {c}", d, f"{a} {b} {c} {d}")]
+    assert [r.n_removed for r in remove_repeated_passages(docs_of(spark, texts)).collect()] == [0] * 4
+
+
 def test_chunks_cover_the_text_and_depend_on_nearby_words_only():
     rng = random.Random(12)
     text = prose(rng, 400_000).encode()
