@@ -2,7 +2,9 @@
 
 A gear rolling hash covers the last 16 bytes at the end of each word. A chunk
 ends where that hash is the lowest among the nearest word ends, so an insertion
-shifts only the chunks it touches, and hardly any chunk gets long.
+shifts only the chunks it touches, and hardly any chunk gets long. Text that runs
+on without white space, as in Chinese or encoded data, can also be cut between
+characters, and counts by its length.
 
 Passages are compared by digest over the whole corpus. A passage is a shortest
 row of neighbouring chunks that holds ``min_words`` words, counted from its first
@@ -36,34 +38,61 @@ REACH_WORDS = 3
 MIN_WORDS = 12
 _BLOCK = 1 << 20
 _WINDOW = 16
+#: After so many bytes without white space, characters can end chunks too, and every WORD_BYTES bytes count as a word.
+_UNBROKEN = 32
+WORD_BYTES = 6
 #: A passage's place is its start, shifted by so many bits, plus its length; both are below 2 GB.
 _LENGTH_BITS = 31
 _GEAR = np.array([int.from_bytes(blake2b(bytes([b]), digest_size=4).digest()) for b in range(256)], dtype=np.uint32)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def _inner_ends(part: np.ndarray, following: int, gear: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes lie deep in text without white space, and which of these may end a chunk: about one in a word's length."""
+    at = np.arange(len(part))
+    unbroken = at - np.maximum.accumulate(np.where(space, at, -1)) > _UNBROKEN
+    border = np.append(part[1:], np.uint8(following)) & 0xC0 != 0x80
+    return unbroken, unbroken & border & ((gear >> np.uint32(13)) & np.where(part >= 128, np.uint32(1), np.uint32(7)) == 0)
+
+
 def chunk_ends(data: bytes, reach: int = REACH_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """End positions of the chunks of a UTF-8 text, and the number of words in each."""
-    at, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    none = np.zeros(0, dtype=np.int64)
+    at, hashes, words, deep = [none], [none], [none], [none]
+    n_words = n_deep = 0
     codes = np.frombuffer(data, dtype=np.uint8)
     for start in range(0, len(codes), _BLOCK):
-        lead = min(start, _WINDOW)
+        lead = min(start, _UNBROKEN)
         part = codes[start - lead:start + _BLOCK]
         gear, width = _GEAR[part], 1
         while width < _WINDOW:  # doubles the bytes that each sum covers
             gear[width:] = gear[width:] + (gear[:-width] << np.uint32(width))
             width *= 2
         space = _SPACE[part]
-        word_ends = np.flatnonzero((space & ~np.append(True, space[:-1]))[lead:]) + lead
-        at.append(word_ends + (start - lead + 1))
-        hashes.append(gear[word_ends].astype(np.int64))
-    at, hashes = np.concatenate(at), np.concatenate(hashes)
+        word_ends = space & ~np.append(True, space[:-1])
+        word_ends[:lead] = False
+        ends = np.flatnonzero(word_ends)
+        if np.diff(np.flatnonzero(space), prepend=-1, append=len(part)).max() > _UNBROKEN:
+            following = codes[start + _BLOCK] if start + _BLOCK < len(codes) else 0
+            unbroken, inner = _inner_ends(part, following, gear, space)
+            unbroken[:lead] = inner[:lead] = False
+            ends = np.flatnonzero(word_ends | inner)
+            words.append(n_words + np.cumsum(word_ends)[ends])
+            deep.append(n_deep + np.cumsum(unbroken)[ends])
+            n_words, n_deep = n_words + int(word_ends.sum()), n_deep + int(unbroken.sum())
+        else:
+            words.append(n_words + np.arange(1, len(ends) + 1))
+            deep.append(np.full(len(ends), n_deep))
+            n_words += len(ends)
+        at.append(ends + (start - lead + 1))
+        hashes.append(gear[ends].astype(np.int64))
+    at, hashes, words, deep = (np.concatenate(x) for x in (at, hashes, words, deep))
     around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, reach, constant_values=1 << 32), reach).min(axis=1)
     cut = np.flatnonzero((hashes < around[:len(at)]) & (hashes <= around[reach + 1:]))
-    ends, words = at[cut], cut + 1
+    ends, words, deep = at[cut], words[cut], deep[cut]
     if len(codes) and (not len(ends) or ends[-1] < len(codes)):
-        ends, words = np.append(ends, len(codes)), np.append(words, len(at) + (not _SPACE[codes[-1]]))
-    return ends, np.diff(words, prepend=0)
+        ends, words, deep = np.append(ends, len(codes)), np.append(words, n_words + (not _SPACE[codes[-1]])), np.append(deep, n_deep)
+    return ends, np.diff(words, prepend=0) + np.diff(deep, prepend=0) // WORD_BYTES
 
 
 def passage_bounds(ends: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -150,6 +150,26 @@ def test_phrases_from_different_places_are_no_passage(spark):
     assert [r.n_removed for r in remove_repeated_passages(docs_of(spark, texts)).collect()] == [0] * 4
 
 
+def test_repeats_in_text_without_spaces(spark):
+    rng = random.Random(16)
+
+    def unbroken(letters, n):  # made-up text
+        return "".join(rng.choice(letters) for _ in range(n))
+
+    han, code = [chr(c) for c in range(0x4E00, 0x5200)], "ABCDEFabcdef0123456789+/"
+    texts = []
+    for letters in (han, code):
+        passage, whole = unbroken(letters, 300), unbroken(letters, 60 if letters is han else 200)
+        texts += [unbroken(letters, 100) + passage, whole, unbroken(letters, 150) + passage + unbroken(letters, 90), whole, "=" * 500, "=" * 500]
+    rows = {r.doc_id: r for r in remove_repeated_passages(docs_of(spark, texts)).collect()}
+    for at, size in ((0, 3), (6, 1)):
+        assert [rows[at + i].n_removed for i in (0, 1)] == [0, 0] and rows[at + 3].text == rows[at + 5].text == ""
+        assert 200 * size < rows[at + 2].n_removed <= 300 * size and "\ufffd" not in rows[at + 2].text
+    long = unbroken(han, 800_000).encode()
+    ends, words = chunk_ends(long)
+    assert ends[-1] == len(long) and not (ends % 3).any() and np.diff(ends).max() < 1000 and abs(words.sum() - len(long) / 6) < len(long) / 60
+
+
 def test_chunks_cover_the_text_and_depend_on_nearby_words_only():
     rng = random.Random(12)
     text = prose(rng, 400_000).encode()
