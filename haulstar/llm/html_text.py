@@ -26,11 +26,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-HIDDEN = "audio button canvas iframe math noscript object script select style svg template textarea title video".split()
-#: Elements inside a line; they neither end a block nor become nodes.
+#: Elements whose content is no markup and never text of the page.
+RAW = set("script style textarea title".split())
+#: Elements that are never text of the page, with all that is in them.
+HIDDEN = set("annotation annotation-xml audio button canvas iframe noscript object select svg template video".split())
+#: Elements inside a line, formulas among them; they neither end a block nor become nodes.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
+             "span strike strong sub sup time tt u var wbr "
+             "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+             "mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base col embed hr input link meta param source track".split())
 #: Open elements that the start of an element ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -38,8 +42,8 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 _ATTRIBUTES = r"""(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>"""
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{'|'.join(HIDDEN)})\b[^>]*+(?:>|\Z).*?(?:</(?P=hidden)\b[^>]*+(?:>|\Z)|\Z)"
-    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+){_ATTRIBUTES}|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*+\Z", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+){_ATTRIBUTES}|<[!?/][^>]*+(?:>|\Z)|<[a-z][^>]*+\Z", re.S | re.I)
+_RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.I) for tag in RAW}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LABEL = re.compile(r'data-content="(true|false)"')
@@ -64,6 +68,38 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _marks(html: str) -> list[tuple[int, int, str, bool, str]]:
+    """All that is not text of a page: start, end, tag, whether it closes, attributes.
+
+    Comments and hidden elements are one mark each, without a tag. An element
+    that isn't closed before its parent hides nothing.
+    """
+    marks: list[tuple[int, int, str, bool, str]] = []
+    opened: list[tuple[str, int]] = []
+    open_tags, at = Counter(), 0
+    while found := _TAG.search(html, at):
+        start, at = found.span()
+        tag, close, rest = (found["tag"] or "").lower(), bool(found["close"]), found["rest"] or ""
+        if tag in RAW:
+            if not close and not (rest.endswith("/") and open_tags["svg"]):
+                end = _RAW_END[tag].search(html, at)
+                at = end.end() if end else len(html)
+            tag = ""
+        elif close and open_tags[tag]:
+            name = ""
+            while name != tag:
+                name, first = opened.pop()
+                open_tags[name] -= 1
+            if tag in HIDDEN:
+                start, tag = marks[first][0], ""
+                del marks[first:]
+        elif tag and not close and tag not in INLINE and tag not in VOID and not (tag == "svg" and rest.endswith("/")):
+            opened.append((tag, len(marks)))
+            open_tags[tag] += 1
+        marks.append((start, at, "" if tag in HIDDEN else tag, close, rest))
+    return marks
+
+
 def parse(html: str | None) -> Page:
     """The block elements and text blocks of a page."""
     page, html = Page(), html or ""
@@ -91,20 +127,19 @@ def parse(html: str | None) -> Page:
             pieces.append(text)
             linked += len(text) * in_link
 
-    for found in _TAG.finditer(html):
-        add(html[at:found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+    for start, end, tag, close, rest in _marks(html):
+        add(html[at:start])
+        at = end
         if not tag:
             continue
         if tag in INLINE:
             if tag == "a":
-                in_link = not found["close"]
+                in_link = not close
             elif tag == "br":
                 pieces.append(" ")
             continue
         end_block()
-        if found["close"]:
+        if close:
             if open_tags[tag] > 0:
                 while nodes[open_nodes[-1]].tag != tag:
                     pop()
@@ -113,7 +148,7 @@ def parse(html: str | None) -> Page:
             ended = ENDS.get(tag, ()) | {"p"} if tag in ENDS else {"p"}
             while nodes[open_nodes[-1]].tag in ended:
                 pop()
-            nodes.append(Node(tag, open_nodes[-1], found["rest"]))
+            nodes.append(Node(tag, open_nodes[-1], rest))
             open_nodes.append(len(nodes) - 1)
             open_tags[tag] += 1
     add(html[at:])

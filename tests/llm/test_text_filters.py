@@ -76,7 +76,23 @@ def test_main_text_keeps_the_article_only(content_model):
     assert content_model.main_text(html) == "Fish & chips\nFirst line\nSecond line <b> é.\nLast."
 
 
-@pytest.mark.parametrize("html", [None, "", "<", "<div", "</p></div>", "<script>x", "<!-- x", "<a href='x>y", "&am", "<p " * 2000,
+@pytest.mark.parametrize("odd", [
+    "<svg class='x'/>", "<math/>", "<button>", "<select>", "<object data='x'>", "<video src='x'>", "<iframe src='x'/>", "<svg><title/><path/></svg>",
+    "<button><div>Buy</div></button>", "<select><option>One<option>Two</select>", "<noscript><p>No</p></noscript>", "<TITLE>No</p></Title >"])
+def test_hidden_elements_hide_only_what_they_hold(content_model, odd):
+    first, last = "The first line of the article. " * 5, "The last line of the article. " * 5
+    for html in (f"<body>{odd}<article><p>{first}</p><p>{last}</p></article><button>Like</button></body>",
+                 f"<body><article><p>{first}</p>{odd}<p>{last}</p></article><svg></svg></body>"):
+        assert content_model.main_text(html) == f"{first.strip()}\n{last.strip()}"
+
+
+def test_custom_elements_and_formulas_are_text(content_model):
+    html = """<body><article><title-block><h1>On energy and mass</h1></title-block><video-player><p>What the film shows.</p></video-player>
+      <p>So <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math> holds.</p></article></body>"""
+    assert content_model.main_text(html) == "On energy and mass\nWhat the film shows.\nSo E=m holds."
+
+
+@pytest.mark.parametrize("html", [None, "", "<", "<button>" * 20_000 + "x", "<svg><p>" * 20_000 + "</svg>" * 20_000, "<div", "</p></div>", "<script>x", "<!-- x", "<a href='x>y", "&am", "<p " * 2000,
                                   "<div>" * 20_000 + "x", "<p>" + "word " * 200_000])
 def test_main_text_of_broken_pages(content_model, html):
     assert isinstance(content_model.main_text(html), str)
