@@ -14,10 +14,12 @@ from haulstar.llm.labelled_pages import labelled_pages
 from haulstar.llm.language_id import identify_languages, train_language_model
 from haulstar.llm.line_dedup import remove_repeated_lines
 from haulstar.llm.mixing import mix_order
+from haulstar.llm.periodic_runs import periodic_runs
 from haulstar.llm.quality_rules import judge_quality
 from haulstar.llm.simhash import simhash_groups
 from haulstar.llm.substring_dedup import remove_repeated_passages
 from haulstar.llm.token_files import read_token_files, write_token_files
+from haulstar.llm.top_k_search import top_k
 from haulstar.llm.url_filter import RULES, judge_urls
 from haulstar.session import ensure_checkpoint_dir
 
@@ -100,3 +102,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return judge_quality(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "source", "host_rate")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number, longest one and digest of each document's periodic runs, and a digest of its text without repeats."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector, among all others."""
+    return top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
