@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulstar.plans import clustering, dashboard, geography, jobs
 from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety
-from haulstar.plans.warehouse import Warehouse
+from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore, default_root
 from haulstar.streaming import rollups
@@ -56,6 +56,11 @@ def validate_raw_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.validate_raw_sources(RawSources(spark, sf_dir))
 
 
+def list_source_offenders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every value of the raw sources that fails one of these checks, with the number of rows that hold it."""
+    return jobs.list_source_offenders(RawSources(spark, sf_dir))
+
+
 def build_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the whole star schema; one row per stored table with its row count."""
     return jobs.build_star_schema(RawSources(spark, sf_dir), store_for(spark, sf_dir, "star"))
@@ -64,7 +69,7 @@ def build_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the stored marts as SQL views (building them first if no build is stored)."""
     store = store_for(spark, sf_dir, "star")
-    if store.latest_run("fct_regions_summary") is None:
+    if store.newest(MARTS) is None:
         jobs.build_star_schema(RawSources(spark, sf_dir), store)
     return jobs.publish_marts(spark, store)
 
@@ -166,6 +171,11 @@ fct_facilities_summary = _table("fct_facilities_summary")
 fct_regions_summary = _table("fct_regions_summary")
 
 
+def stg_trailers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trailers with their declared types, stored as a table; returns the stored rows."""
+    return store_for(spark, sf_dir, "staging").new_run().write("stg_trailers", RawSources(spark, sf_dir).trailers)
+
+
 def stg_safety_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Safety incidents with their declared types."""
     return RawSources(spark, sf_dir).safety_incidents

@@ -1,64 +1,103 @@
-"""Data checks that report violations instead of failing the run.
-
-Each check returns one row per checked column: check, table_name,
-column_name, checked_rows (all rows of the table) and violations. Each is a
-single aggregation pass over its table, so checks scale with the table and
-never gather a key's rows in one place.
+"""Data checks of many tables in one pass over each, reported instead of raised.
+
+All checked columns are turned into (domain, value) pairs and counted in one
+aggregation. A domain is the set of values that one key column defines: the key
+itself and the foreign keys that refer to it are counted side by side, so a value
+that no parent row has shows by its count, without a join. A column that only has
+to be filled counts its NULLs and the rest. Counts are combined before the
+shuffle, so a value that many rows hold never meets in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RESULT_COLUMNS = ["check", "table_name", "column_name", "checked_rows", "violations"]
+UNIQUE, NOT_NULL, ACCEPTED_VALUES, RELATIONSHIP = "unique", "not_null", "accepted_values", "relationship"
+
+
+@dataclass(frozen=True)
+class Check:
+    """One check of a column. ``accepted`` lists allowed values; ``parent`` is the (table, column) a key refers to."""
+
+    kind: str
+    table: str
+    column: str
+    accepted: tuple[str, ...] = ()
+    parent: tuple[str, str] | None = None
+
+
+def _domains(checks: Sequence[Check]) -> dict[tuple[str, str], tuple[str, int]]:
+    """The domain of every column that is checked or referred to, and the column's place among those of its domain."""
+    parents = {(c.table, c.column): c.parent for c in checks if c.parent}
+    columns = dict.fromkeys([(c.table, c.column) for c in checks] + list(parents.values()))
+    members = defaultdict(list)
+    for column in columns:
+        home = parents.get(column, column)
+        members[home] += [home] * (home not in members[home]) + [column] * (column not in members[home] and column != home)
+    return {column: (".".join(home), place) for home, found in members.items() for place, column in enumerate(found)}
 
 
-def _result(check: str, table: str, column: str, checked, violations) -> list:
-    return [F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            checked.cast("long").alias("checked_rows"), violations.cast("long").alias("violations")]
+def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Rows of each value of each domain: ``_0`` those of its key column, ``_1`` and on those of columns that refer to it."""
+    domains = _domains(checks)
+    only_filled = set(domains) - {(c.table, c.column) for c in checks if c.kind != NOT_NULL} - {c.parent for c in checks}
+    pairs = []
+    for name in dict.fromkeys(table for table, _ in domains):
+        values = [
+            F.struct(F.lit(domain).alias("domain"), F.lit(place).alias("place"),
+                     (F.when(F.col(column).isNotNull(), "") if (table, column) in only_filled
+                      else F.col(column).cast("string")).alias("value"))
+            for (table, column), (domain, place) in domains.items() if table == name]
+        pairs.append(tables[name].select(F.inline(F.array(*values))))
+    places = range(1 + max(place for _, place in domains.values()))
+    return reduce(DataFrame.unionByName, pairs).groupBy("domain", "value").agg(
+        *[F.count_if(F.col("place") == place).alias(f"_{place}") for place in places])
 
 
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Distinct non-NULL values that occur in more than one row."""
-    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(*_result("unique", table, column, F.coalesce(F.sum("_n"), F.lit(0)),
-                                F.count_if(F.col(column).isNotNull() & (F.col("_n") > 1))))
+def _outcomes(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check and value: the rows that hold the value, and whether it fails the check."""
+    domains = _domains(checks)
 
+    def outcome(number: int, check: Check) -> Column:
+        domain, place = domains[check.table, check.column]
+        rows, filled = F.col(f"_{place}"), F.col("value").isNotNull()
+        fails = {UNIQUE: filled & (rows > 1), NOT_NULL: ~filled, RELATIONSHIP: filled & (F.col("_0") == 0),
+                 ACCEPTED_VALUES: filled & ~F.coalesce(F.col("value").isin(*check.accepted), F.lit(False))}[check.kind]
+        return F.when((F.col("domain") == domain) & (rows > 0),
+                      F.struct(F.lit(number).alias("number"), rows.alias("row_count"), fails.alias("fails")))
 
-def check_not_null(df: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
-    """NULL rows per column, all columns of the table in one pass."""
-    columns = list(columns)
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)])
-    per_column = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("violations"))
-        for i, c in enumerate(columns)]))
-    return counts.select("_rows", per_column.alias("_c")).select(
-        F.lit("not_null").alias("check"), F.lit(table).alias("table_name"),
-        F.col("_c.column_name").alias("column_name"),
-        F.col("_rows").cast("long").alias("checked_rows"),
-        F.col("_c.violations").cast("long").alias("violations"),
-    )
+    found = F.filter(F.array(*[outcome(i, c) for i, c in enumerate(checks)]), lambda o: o.isNotNull())
+    return _value_counts(tables, checks).select("value", F.explode(found).alias("found")).select("value", "found.*")
 
 
-def check_accepted_values(df: DataFrame, table: str, column: str, values: Iterable[str]) -> DataFrame:
-    """Non-NULL rows whose value is not exactly one of ``values`` (case and spaces count)."""
-    bad = F.col(column).isNotNull() & ~F.col(column).isin(*list(values))
-    return df.agg(*_result("accepted_values", table, column, F.count(F.lit(1)), F.count_if(bad)))
+def _described(spark, checks: Sequence[Check]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame([(i, c.kind, c.table, c.column) for i, c in enumerate(checks)],
+                                             "number int, check string, table_name string, column_name string"))
 
 
-def check_relationship(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Non-NULL child rows whose key has no parent row.
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check, passing or failing: all rows of the table, and how many violate it (for ``unique``: how many values).
 
-    Child rows are counted per key first, so a key or NULL that many rows
-    share reaches the join as one row.
+    Values are compared exactly. An empty table has no violations.
     """
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
-    counted = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    joined = counted.join(keys, F.col(column) == F.col("_parent_key"), "left")
-    orphan = F.col(column).isNotNull() & F.col("_parent_key").isNull()
-    return joined.agg(*_result("relationship", table, column, F.coalesce(F.sum("_n"), F.lit(0)),
-                               F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0))))
+    outcomes = _outcomes(tables, checks)
+    totals = outcomes.groupBy("number").agg(
+        F.sum("row_count").alias("rows"), F.count_if("fails").alias("values"),
+        F.sum(F.when(F.col("fails"), F.col("row_count")).otherwise(0)).alias("failing"))
+    violations = F.when(F.col("check") == UNIQUE, F.col("values")).otherwise(F.col("failing"))
+    return _described(outcomes.sparkSession, checks).join(totals, "number", "left").select(
+        "check", "table_name", "column_name", F.coalesce("rows", F.lit(0).cast("long")).alias("checked_rows"),
+        F.coalesce(violations, F.lit(0).cast("long")).alias("violations"))
+
+
+def list_offenders(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Every value that fails a check, with the number of rows that hold it; a missing value is NULL."""
+    outcomes = _outcomes(tables, checks)
+    return outcomes.where("fails").join(_described(outcomes.sparkSession, checks), "number").select(
+        "check", "table_name", "column_name", "value", "row_count")

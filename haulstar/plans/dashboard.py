@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from haulstar.plans.reports import customers, drivers, executive, facilities, fleet, operations, routes, safety
 from haulstar.plans.warehouse import Warehouse
-from haulstar.sources.store import TableStore
+from haulstar.sources.store import TableStore, together
 
 log = logging.getLogger("haulstar.dashboard")
 
@@ -62,12 +62,10 @@ def build_dashboard(wh: Warehouse, store: TableStore) -> DataFrame:
     ``wh`` should read stored marts (``Warehouse.from_store``); its ``as_of`` date holds for all reports.
     """
     run = store.new_run()
-    for report in PAGES:
-        run.write(report.__name__, report(wh))
+    together(lambda report: run.write(report.__name__, report(wh)), PAGES)
     for offered, key, reports in DETAIL_PAGES:
         ids = offered(wh).select(key)
-        for name, rows in reports.items():
-            run.write(name, rows(wh).join(ids, key, "left_semi").orderBy(key))
+        together(lambda name: run.write(name, reports[name](wh).join(ids, key, "left_semi").orderBy(key)), reports)
     counts = run.commit().withColumnRenamed("table_name", "report_name")
     log.info("stored %d reports", len(run.counts))
     return counts

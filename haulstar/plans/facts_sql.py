@@ -19,6 +19,8 @@ FROM drivers
 
 DIM_TRUCKS_SQL = "SELECT *, CAST(year({as_of}) - model_year AS BIGINT) AS age_years FROM trucks"
 
+DIM_TRAILERS_SQL = "SELECT *, CAST(year({as_of}) - model_year AS BIGINT) AS age_years FROM trailers"
+
 DIM_CUSTOMERS_SQL = """
 SELECT customer_id, customer_name, customer_type, credit_terms_days, primary_freight_type,
        account_status = 'Active' AS is_active, contract_start_date, annual_revenue_potential,
@@ -59,7 +61,8 @@ JOIN regions dr ON dr.region_id = l.destination_region_id
 """
 
 DIMENSION_VIEWS = [
-    ("dim_drivers", DIM_DRIVERS_SQL), ("dim_trucks", DIM_TRUCKS_SQL), ("dim_customers", DIM_CUSTOMERS_SQL),
+    ("dim_drivers", DIM_DRIVERS_SQL), ("dim_trucks", DIM_TRUCKS_SQL), ("dim_trailers", DIM_TRAILERS_SQL),
+    ("dim_customers", DIM_CUSTOMERS_SQL),
     ("dim_regions", DIM_REGIONS_SQL), ("dim_lanes", DIM_LANES_SQL), ("dim_facilities", DIM_FACILITIES_SQL),
     ("dim_routes", DIM_ROUTES_SQL),
 ]
@@ -354,6 +357,18 @@ LEFT JOIN (
 ) t ON t.facility_id = a.facility_id
 """
 
+FCT_TRAILERS_SUMMARY_SQL = """
+SELECT s.trailer_id, min(s.dispatch_date) AS first_trip_date, max(s.dispatch_date) AS last_trip_date, count(*) AS total_trips,
+       count(*) FILTER (WHERE s.trip_status = 'Completed') AS trips_completed,
+       CAST(sum(s.actual_distance_miles) AS BIGINT) AS total_miles, sum(s.total_revenue) AS total_revenue,
+       CAST(sum(s.weight_lbs) AS BIGINT) AS total_weight_lbs,
+       count(*) FILTER (WHERE t.trailer_type = 'Dry Van') AS dry_van_trips,
+       count(*) FILTER (WHERE t.trailer_type = 'Refrigerated') AS refrigerated_trips,
+       sum(s.total_revenue) / nullif(sum(coalesce(s.actual_distance_miles, s.typical_distance_miles)), 0) AS revenue_per_mile,
+       sum(s.total_revenue) / nullif(max(s.dispatch_date) - min(s.dispatch_date), 0) AS avg_daily_revenue
+FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id GROUP BY 1
+"""
+
 FACT_VIEWS = [
     ("fct_driver_trips", FCT_DRIVER_TRIPS_SQL), ("fct_route_trips", FCT_ROUTE_TRIPS_SQL),
     ("fct_fleet_trips", FCT_FLEET_TRIPS_SQL), ("fct_customer_trips", FCT_CUSTOMER_TRIPS_SQL),
@@ -363,4 +378,5 @@ FACT_VIEWS = [
     ("fct_customers_summary", FCT_CUSTOMERS_SUMMARY_SQL), ("fct_lane_monthly", FCT_LANE_MONTHLY_SQL),
     ("fct_routes_summary", FCT_ROUTES_SUMMARY_SQL), ("fct_lanes_summary", FCT_LANES_SUMMARY_SQL),
     ("fct_regions_summary", FCT_REGIONS_SUMMARY_SQL), ("fct_facilities_summary", FCT_FACILITIES_SUMMARY_SQL),
+    ("fct_trailers_summary", FCT_TRAILERS_SUMMARY_SQL),
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from haulstar.plans.jobs import ACCEPTED_VALUES, NOT_NULL, RELATIONSHIPS, STAGING_TABLES, UNIQUE_TABLES
+from haulstar.plans.jobs import ACCEPTED, NOT_NULL_COLUMNS, RELATIONSHIPS, STAR_SCHEMA, UNIQUE_TABLES
 from haulstar.plans.warehouse import MARTS
 from haulstar.sources.schemas import RAW_SCHEMAS
 
@@ -28,15 +28,10 @@ INGEST_RAW_SOURCES_SQL = (
 )
 
 # Where each stored star-schema table's rows come from in the reference views.
-_STAR_SOURCES = {
-    "stg_drivers": "drivers", "stg_trucks": "trucks", "stg_customers": "customers", "stg_regions": "regions",
-    "stg_loads": "loads", "stg_trips": "trips", "stg_fuel_purchases": "fuel_purchases",
-    "stg_delivery_events": "delivery_events", "stg_maintenance_records": "maintenance_records",
-    "stg_lanes": "lanes", "stg_facilities": "stg_facilities", "stg_routes": "stg_routes",
-    "int_trips_enriched": "trips_enriched",
-}
+_STAR_SOURCES = {"stg_lanes": "lanes", "stg_facilities": "stg_facilities", "stg_routes": "stg_routes",
+                 "int_trips_enriched": "trips_enriched"}
 
-BUILD_STAR_SCHEMA_SQL = _counts([(name, _STAR_SOURCES[name]) for name in STAGING_TABLES] + [(m, m) for m in MARTS])
+BUILD_STAR_SCHEMA_SQL = _counts([(name, _STAR_SOURCES.get(name, name.removeprefix("stg_"))) for name in STAR_SCHEMA])
 
 PUBLISH_MARTS_SQL = _counts([(m, m) for m in MARTS], label="mart_name")
 
@@ -46,10 +41,10 @@ _CHECKS = (
                count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS violations
         FROM (SELECT {_first(t)} AS k, count(*) AS n FROM {t} GROUP BY 1)""" for t in UNIQUE_TABLES]
     + [f"""SELECT 'not_null', '{t}', '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL) FROM {t}"""
-       for t, cols in NOT_NULL.items() for c in cols]
+       for t, cols in NOT_NULL_COLUMNS.items() for c in cols]
     + [f"""SELECT 'accepted_values', '{t}', '{c}', count(*),
                count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({_quoted(values)})) FROM {t}"""
-       for t, c, values in ACCEPTED_VALUES]
+       for t, c, values in ACCEPTED]
     + [f"""SELECT 'relationship', '{t}', '{c}', count(*),
                count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (
                    SELECT {_first(p)} FROM {p} WHERE {_first(p)} IS NOT NULL)) FROM {t}"""
@@ -57,9 +52,23 @@ _CHECKS = (
 )
 VALIDATE_RAW_SOURCES_SQL = "\nUNION ALL\n".join(_CHECKS)
 
+_OFFENDERS = (
+    [f"""SELECT 'unique' AS "check", '{t}' AS table_name, '{_first(t)}' AS column_name, {_first(t)} AS value, count(*) AS row_count
+        FROM {t} WHERE {_first(t)} IS NOT NULL GROUP BY 4 HAVING count(*) > 1""" for t in UNIQUE_TABLES]
+    + [f"""SELECT 'not_null', '{t}', '{c}', NULL, count(*) FROM {t} WHERE {c} IS NULL HAVING count(*) > 0"""
+       for t, cols in NOT_NULL_COLUMNS.items() for c in cols]
+    + [f"""SELECT 'accepted_values', '{t}', '{c}', {c}, count(*) FROM {t} WHERE {c} NOT IN ({_quoted(values)}) GROUP BY 4"""
+       for t, c, values in ACCEPTED]
+    + [f"""SELECT 'relationship', '{t}', '{c}', {c}, count(*) FROM {t}
+        WHERE {c} NOT IN (SELECT {_first(p)} FROM {p} WHERE {_first(p)} IS NOT NULL) GROUP BY 4""" for t, c, p in RELATIONSHIPS]
+)
+LIST_SOURCE_OFFENDERS_SQL = "\nUNION ALL\n".join(_OFFENDERS)
+
 JOB_SQL = {
     "ingest_raw_sources": INGEST_RAW_SOURCES_SQL,
     "validate_raw_sources": VALIDATE_RAW_SOURCES_SQL,
+    "list_source_offenders": LIST_SOURCE_OFFENDERS_SQL,
+    "stg_trailers": "SELECT * FROM trailers",
     "build_star_schema": BUILD_STAR_SCHEMA_SQL,
     "publish_marts": PUBLISH_MARTS_SQL,
 }

@@ -1,64 +1,91 @@
-"""Incremental refresh of the stored route-trip fact.
-
-Only trips whose inputs changed are recomputed: the trip row itself, its
-load, its fuel purchases, its delivery events, or the route or customer of
-its load. The refreshed table is the stored rows of unaffected trips plus
-the recomputed rows of affected ones; trips that no longer qualify simply
-produce no recomputed row. The result equals a full rebuild over the
-current sources. It is written as a new committed run, so an interrupted
-refresh leaves the previous table in place and a rerun gives the same
-table; running the same refresh twice changes nothing.
-
-Changes to the gazetteer or the regions show in the cities, regions and lanes
-that routes resolve to, so the trips of those routes are recomputed.
+"""Refresh of the stored marts after any source changed.
+
+Every build stores a digest of each trip's inputs: the trip itself, its load,
+route, lane, driver, truck and customer, its fuel purchases and its delivery
+events. The next refresh digests the current sources again, which shuffles only
+ids and hashes, and compares. Only trips whose digest differs are joined and
+summed anew. Only the months in which they run or ran are written again, in the
+trip base, the trip facts and the monthly rollups; all other months keep their
+files. Lifetime summaries are sums over the refreshed facts, and dimensions are
+small, so those are made anew.
+
+All tables of a refresh are published together in one build. What was stored
+before doesn't matter: without an earlier build, or with one of other sources,
+the result is the same. An interrupted refresh leaves the earlier build in
+place. Trip ids are never null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import logging
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulstar.plans.warehouse import Warehouse
-from haulstar.session import ensure_checkpoint_dir
+from haulstar.functions.measures import month_start
+from haulstar.plans.warehouse import MARTS, SHARED, Warehouse
 from haulstar.sources.raw import RawSources
-from haulstar.sources.store import TableStore
-
-
-def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows present in only one snapshot (as multisets, so a dropped repeat counts)."""
-    return new.exceptAll(old).unionByName(old.exceptAll(new))
-
-
-def _resolved_routes(sources: RawSources) -> DataFrame:
-    """Staged routes with their lanes: a few hundred rows that carry every effect of gazetteer and regions."""
-    wh = Warehouse(sources)
-    ensure_checkpoint_dir(wh.spark)
-    return wh.stg_routes.join(wh.lanes, "lane_id", "left").checkpoint()
-
-
-def changed_trip_ids(old: RawSources, new: RawSources) -> DataFrame:
-    """Trip ids whose route-trip fact row may differ between two snapshots of the sources."""
-    def trips_of_loads(load_ids: DataFrame) -> DataFrame:
-        both = new.trips.select("trip_id", "load_id").unionByName(old.trips.select("trip_id", "load_id"))
-        return both.join(load_ids, "load_id", "left_semi").select("trip_id")
-
-    def loads_with(col: str, keys: DataFrame) -> DataFrame:
-        both = new.loads.select("load_id", col).unionByName(old.loads.select("load_id", col))
-        return both.join(keys, col, "left_semi").select("load_id")
-
-    changed_loads = _changed_rows(old.loads, new.loads).select("load_id")
-    changed_routes = _changed_rows(_resolved_routes(old), _resolved_routes(new)).select("route_id")
-    changed_customers = _changed_rows(old.customers, new.customers).select("customer_id")
-    load_ids = (changed_loads
-                .unionByName(loads_with("route_id", changed_routes))
-                .unionByName(loads_with("customer_id", changed_customers)))
-    ids = (
-        _changed_rows(old.trips, new.trips).select("trip_id")
-        .unionByName(trips_of_loads(load_ids))
-        .unionByName(_changed_rows(old.fuel_purchases, new.fuel_purchases).select("trip_id"))
-        .unionByName(_changed_rows(old.delivery_events, new.delivery_events).select("trip_id"))
+from haulstar.sources.store import Build, Run, TableStore, together
+
+log = logging.getLogger("haulstar.refresh")
+
+MONTH = "dispatch_month"
+#: Tables that hold the rows of a month in a folder of its own. Each is derived month by month from those of earlier steps.
+BY_MONTH = [
+    ["trip_base"],
+    ["fct_driver_trips", "fct_route_trips", "fct_fleet_trips", "fct_customer_trips"],
+    ["route_activity", "fct_driver_monthly", "fct_customer_monthly"],
+    ["fct_lane_monthly"],
+]
+#: Marts that need other marts which aren't stored by month, in this order.
+LAST = ["fct_truck_maintenance", "fct_fleet_monthly"]
+
+
+def _hash(*columns: str) -> Column:
+    """64 bits of a row; NULLs are told apart by their place."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def _sum_of_hashes(hashed: Column) -> Column:
+    """A digest of many rows that doesn't depend on their order, in which repeats count."""
+    low, high = hashed.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(hashed, 32)
+    return F.xxhash64(F.sum(low), F.sum(high), F.count(F.lit(1)))
+
+
+def trip_digests(wh: Warehouse) -> DataFrame:
+    """Per trip: the months it is dispatched in and a digest of all that its rows in the marts derive from."""
+    s = wh.sources
+
+    def keyed(table: DataFrame, key: str) -> DataFrame:
+        return table.select(key, _hash(*table.columns).alias(f"_{key}"))
+
+    def per_trip(table: DataFrame, name: str) -> DataFrame:
+        return table.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(_sum_of_hashes(_hash(*table.columns)).alias(name))
+
+    routes = wh.stg_routes.join(wh.lanes, "lane_id", "left")
+    loads = s.loads.select("load_id", "route_id", "customer_id", _hash(*s.loads.columns).alias("_load_id"))
+    rows = (
+        s.trips.select("trip_id", "load_id", "driver_id", "truck_id", month_start("dispatch_date").alias(MONTH),
+                       _hash(*s.trips.columns).alias("_trip"))
+        .join(loads, "load_id", "left").join(keyed(routes, "route_id"), "route_id", "left")
+        .join(keyed(s.drivers, "driver_id"), "driver_id", "left").join(keyed(s.trucks, "truck_id"), "truck_id", "left")
+        .join(keyed(s.customers, "customer_id"), "customer_id", "left")
     )
-    return ids.filter(F.col("trip_id").isNotNull()).distinct()
+    parts = ["_trip", "_load_id", "_route_id", "_driver_id", "_truck_id", "_customer_id"]
+    trips = rows.groupBy("trip_id").agg(F.collect_set(MONTH).alias("months"), _sum_of_hashes(_hash(*parts)).alias("_rows"))
+    return (trips.join(per_trip(s.fuel_purchases, "_fuel"), "trip_id", "left")
+            .join(per_trip(s.delivery_events, "_events"), "trip_id", "left")
+            .select("trip_id", "months", _hash("_rows", "_fuel", "_events").alias("digest")))
+
+
+def changed_trips(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Trips that are new, gone or changed between two tables of digests, with all their months."""
+    before = old.select("trip_id", F.col("months").alias("_months"), F.col("digest").alias("_digest"))
+    none = F.array().cast("array<date>")
+    return new.join(before, "trip_id", "full").where(~F.col("digest").eqNullSafe(F.col("_digest"))).select(
+        "trip_id", F.array_union(F.coalesce("months", none), F.coalesce("_months", none)).alias("months"))
 
 
 def restrict_to_trips(sources: RawSources, trip_ids: DataFrame) -> RawSources:
@@ -73,27 +100,69 @@ def restrict_to_trips(sources: RawSources, trip_ids: DataFrame) -> RawSources:
     )
 
 
-def refresh_route_trips(sources: RawSources, store: TableStore, changed: DataFrame | None) -> DataFrame:
-    """Bring the stored ``fct_route_trips`` up to date with ``sources``.
+def write_marts(wh: Warehouse, run: Run, earlier: Build | None, names: list[str] = MARTS) -> None:
+    """Write the named marts, and what the next refresh needs, into ``run``; take over from ``earlier`` what still holds.
 
-    ``changed`` holds the trip ids whose inputs changed (see
-    ``changed_trip_ids``); ``None``, or no stored table yet, means a full
-    rebuild. Returns the stored table as committed.
+    ``wh`` reads the stored copy of each table from then on.
     """
-    try:
-        stored = store.read("fct_route_trips")
-    except KeyError:
-        stored = None
-    if stored is None or changed is None:
-        refreshed = Warehouse(sources).fct_route_trips
-    else:
-        # Stored once, since five tables are cut down to these trips.
-        ensure_checkpoint_dir(sources.spark)
-        affected = changed.select("trip_id").distinct().checkpoint()
-        recomputed = Warehouse(restrict_to_trips(sources, affected)).fct_route_trips
-        kept = stored.join(affected, "trip_id", "left_anti")
-        refreshed = kept.unionByName(recomputed)
+    shared = run.store.new_run()  # never committed: tables that only this run reads
+    wh.substitute("cities", shared.write("cities", wh.cities))
+    for name in ("stg_facilities", "stg_routes"):
+        wh.substitute(name, run.write(name, wh[name]))
+    digests = run.write("trip_digests", trip_digests(wh))
+
+    renewed = Warehouse(wh.sources, as_of=wh.as_of, tables={"stg_routes": wh.stg_routes})
+    months: list[dt.date] | None = None
+    if earlier:
+        changed = shared.write("changed_trips", changed_trips(earlier.read("trip_digests"), digests))
+        months = [r[0] for r in changed.select(F.explode("months")).distinct().collect()]
+        log.info("%d trips in %d months changed", shared.counts["changed_trips"], len(months))
+        fresh = Warehouse(restrict_to_trips(wh.sources, changed), tables={"stg_routes": wh.stg_routes}).trip_base
+        stored = earlier.read("trip_base").where(F.col(MONTH).isin(months)).join(changed, "trip_id", "left_anti")
+        renewed.substitute("trip_base", stored.unionByName(fresh))
+
+    def by_month(name: str) -> None:
+        if months == []:
+            run.tables[name], table = earlier.tables[name], earlier.read(name)
+        else:
+            kept = earlier.tables[name].without(MONTH, months) if earlier else None
+            table = run.write(name, renewed[name], partition_by=MONTH, kept=kept)
+        wh.substitute(name, table)
+        renewed.substitute(name, table if months is None else table.where(F.col(MONTH).isin(months)))
+
+    def whole(name: str) -> None:
+        wh.substitute(name, run.write(name, wh[name]))
+
+    for step in BY_MONTH:
+        together(by_month, [name for name in step if name in names or name in SHARED])
+    together(whole, [name for name in names if name not in LAST and name not in chain(*BY_MONTH)])
+    for name in LAST:
+        if name in names:
+            whole(name)
+
+
+def refresh_marts(sources: RawSources, store: TableStore, as_of: dt.date | str | None = None,
+                  names: list[str] = MARTS) -> Build:
+    """Bring the named marts up to date together; the build that readers get from now on."""
     run = store.new_run()
-    run.write("fct_route_trips", refreshed)
+    write_marts(Warehouse(sources, as_of=as_of), run, store.newest([*names, *SHARED, "trip_digests"]), names)
     run.commit()
-    return store.read("fct_route_trips")
+    return run
+
+
+def report_marts(build: Build, names: list[str] = MARTS) -> DataFrame:
+    """Rows and total revenue of each mart of a build, and the build's id.
+
+    Revenue is added up in decimals, so marts that hold the same revenue in other groups show the same total.
+    """
+    def line(name: str) -> DataFrame:
+        table = build.tables[name]
+        revenue = F.sum(F.col("total_revenue").cast("decimal(28,6)")).cast("double") if "total_revenue" in table.schema.names else F.lit(None).cast("double")
+        return build.read(name).agg(revenue.alias("total_revenue")).select(
+            F.lit(name).alias("mart_name"), F.lit(table.row_count).cast("long").alias("row_count"), "total_revenue",
+            F.lit(build.run_id).alias("build_id"))
+
+    out = line(names[0])
+    for name in names[1:]:
+        out = out.unionByName(line(name))
+    return out

@@ -370,16 +370,6 @@ REPORT_SQL |= AUDIT_SQL | SAFETY_SQL | {
     "trailer_type_revenue": """
         SELECT t.trailer_type, sum(s.total_revenue) AS total_revenue, count(*) AS total_trips
         FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST""",
-    "fct_trailers_summary": """
-        SELECT s.trailer_id, min(s.dispatch_date) AS first_trip_date, max(s.dispatch_date) AS last_trip_date, count(*) AS total_trips,
-               count(*) FILTER (WHERE s.trip_status = 'Completed') AS trips_completed,
-               CAST(sum(s.actual_distance_miles) AS BIGINT) AS total_miles, sum(s.total_revenue) AS total_revenue,
-               CAST(sum(s.weight_lbs) AS BIGINT) AS total_weight_lbs,
-               count(*) FILTER (WHERE t.trailer_type = 'Dry Van') AS dry_van_trips,
-               count(*) FILTER (WHERE t.trailer_type = 'Refrigerated') AS refrigerated_trips,
-               sum(s.total_revenue) / nullif(sum(coalesce(s.actual_distance_miles, s.typical_distance_miles)), 0) AS revenue_per_mile,
-               sum(s.total_revenue) / nullif(max(s.dispatch_date) - min(s.dispatch_date), 0) AS avg_daily_revenue
-        FROM trips_enriched s LEFT JOIN trailers t ON t.trailer_id = s.trailer_id GROUP BY 1""",
     "incident_by_terminal": """
         SELECT s.driver_home_terminal AS home_terminal, count(*) AS total_trips, CAST(coalesce(sum(i.n), 0) AS BIGINT) AS incident_count,
                coalesce(sum(i.n), 0) / count(*) AS incident_rate

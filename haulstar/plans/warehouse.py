@@ -23,9 +23,9 @@ from haulstar.plans import facts, geography, spine, staging
 from haulstar.sources.raw import RawSources
 
 # Tables persisted when the warehouse caches: the cities and staged routes and facilities (read by
-# every geography model and dimension) and the
-# shared trip base, of which the four trip facts are cheap projections.
-_CACHED = {"cities", "stg_routes", "stg_facilities", "trip_base"}
+# every geography model and dimension), the shared trip base, of which the four trip facts are cheap
+# projections, and the route activity that all reports on lanes, routes and regions sum.
+_CACHED = {"cities", "stg_routes", "stg_facilities", "trip_base", "route_activity"}
 
 
 class Warehouse:
@@ -49,13 +49,14 @@ class Warehouse:
 
     @classmethod
     def from_store(cls, sources: RawSources, store, as_of: dt.date | str | None = None) -> "Warehouse":
-        """A warehouse whose marts and staged tables are the stored copies of the newest committed build.
+        """A warehouse whose marts are the stored copies of one build, the newest that holds them all.
 
         Reports then read stored facts (month-partitioned where large)
         instead of recomputing them from the raw sources.
         """
-        stored = {name: store.read(name) for name in MARTS + ["stg_facilities", "stg_routes"]}
-        stored["trips_enriched"] = store.read("int_trips_enriched")
+        build = store.build(MARTS + SHARED)
+        stored = {name: build.read(name) for name in MARTS + SHARED}
+        stored["trips_enriched"] = stored["trip_base"].select(*spine.SPINE_COLUMNS)
         return cls(sources, as_of=as_of, tables=stored)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -244,11 +245,14 @@ class Warehouse:
             self.sources.delivery_events, self.fct_route_trips))
 
 
-# The marts that the twelve core sources give; the two on trailers need the optional trailer export.
+# The published tables, in an order in which each one needs only earlier ones.
 MARTS = [
-    "dim_drivers", "dim_trucks", "dim_customers", "dim_facilities", "dim_routes", "dim_regions", "dim_lanes",
-    "fct_driver_trips", "fct_route_trips", "fct_fleet_trips", "fct_customer_trips", "fct_truck_maintenance",
-    "fct_driver_monthly", "fct_lane_monthly", "fct_fleet_monthly", "fct_customer_monthly",
-    "fct_drivers_summary", "fct_trucks_summary", "fct_customers_summary", "fct_routes_summary",
-    "fct_lanes_summary", "fct_facilities_summary", "fct_regions_summary",
+    "dim_drivers", "dim_trucks", "dim_trailers", "dim_customers", "dim_facilities", "dim_routes", "dim_regions", "dim_lanes",
+    "fct_driver_trips", "fct_route_trips", "fct_fleet_trips", "fct_customer_trips",
+    "fct_driver_monthly", "fct_lane_monthly", "fct_customer_monthly",
+    "fct_drivers_summary", "fct_trucks_summary", "fct_trailers_summary", "fct_customers_summary", "fct_routes_summary",
+    "fct_lanes_summary", "fct_facilities_summary", "fct_regions_summary", "fct_truck_maintenance", "fct_fleet_monthly",
 ]
+
+# Stored beside the marts, since several of them and many reports are derived from these.
+SHARED = ["stg_facilities", "stg_routes", "trip_base", "route_activity"]

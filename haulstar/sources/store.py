@@ -1,12 +1,15 @@
-"""Stored tables with all-or-nothing replacement.
+"""Stored tables in builds that are published as a whole.
 
-Each build writes its tables into a new run folder under the store root and,
-only after every table is written, a manifest naming the run and each
-table's row count. Readers take the tables of the newest run that has a
-manifest. A build that stops halfway leaves a run folder without a
-manifest, which readers never see, so a rerun simply writes a new run.
-Nothing is overwritten or deleted: earlier runs stay until an operator's
-retention policy removes them.
+A build writes its tables into a new run folder under the store root and, only
+after every table is written, a manifest. The manifest names the folders that
+hold each table. They may belong to earlier runs: a build that changes a few months of
+a table writes these months and names the earlier folders of the others.
+
+Readers open the newest build that has all tables they need, so they never mix
+tables of two builds. A build that stops halfway leaves a folder without a
+manifest, which nobody reads; a rerun writes a new run. Nothing is overwritten or
+deleted: earlier runs stay until an operator's retention policy removes those
+that no manifest in use names.
 
 The root should be a shared folder of the cluster (by default a
 ``haulstar`` folder inside ``spark.sql.warehouse.dir``).
@@ -15,50 +18,125 @@ The root should be a shared folder of the cluster (by default a
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulstar.session import warehouse_dir
 
+T, R = TypeVar("T"), TypeVar("R")
+_MANIFEST = "table_name string, run_id string, schema string, parts array<struct<folder: string, row_count: long>>"
+
 
 def default_root(spark: SparkSession, name: str = "haulstar") -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
-class Run:
-    """One build: tables written under ``<root>/runs/<run_id>/<table>``."""
+def together(task: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """The results of ``task`` for each item, several at a time, so that small jobs don't wait for each other."""
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(task, items))
 
-    def __init__(self, store: "TableStore", run_id: str):
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a build's table lies: its columns, and the rows in each folder (``<run>/<table>`` or one partition of it)."""
+
+    schema: StructType
+    parts: dict[str, int]
+
+    @property
+    def row_count(self) -> int:
+        return sum(self.parts.values())
+
+    def without(self, column: str, values: Iterable) -> dict[str, int]:
+        """The folders of all partitions but those of the given values."""
+        gone = {_partition(column, v) for v in values}
+        return {folder: n for folder, n in self.parts.items() if folder.rsplit("/", 1)[1] not in gone}
+
+
+def _partition(column: str, value) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+class Build:
+    """The tables of one committed run."""
+
+    def __init__(self, store: "TableStore", run_id: str, tables: dict[str, StoredTable]):
         self.store = store
         self.run_id = run_id
-        self.counts: dict[str, int] = {}
-        self.columns: dict[str, list[str]] = {}
+        self.tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        """A table with its columns in their written order."""
+        table, spark = self.tables[name], self.store.spark
+        by_run = defaultdict(list)
+        for folder in table.parts:
+            by_run["/".join(folder.split("/")[:2])].append(f"{self.store.root}/runs/{folder}")
+        if not by_run:
+            return spark.createDataFrame([], table.schema)
+        frames = [spark.read.schema(table.schema).option("basePath", f"{self.store.root}/runs/{run}").parquet(*folders)
+                  .select(*table.schema.names) for run, folders in by_run.items()]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
+    def row_counts(self) -> DataFrame:
+        return self.store.spark.createDataFrame(
+            [(name, table.row_count) for name, table in self.tables.items()], "table_name string, row_count long")
+
+
+class Run(Build):
+    """A build in progress: tables written under ``<root>/runs/<run_id>/<table>``."""
+
+    def __init__(self, store: "TableStore", run_id: str):
+        super().__init__(store, run_id, {})
 
     def path(self, name: str) -> str:
         return f"{self.store.root}/runs/{self.run_id}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write one table of this run (the folder is new, so nothing is replaced) and read it back."""
+    @property
+    def counts(self) -> dict[str, int]:
+        return {name: table.row_count for name, table in self.tables.items()}
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None,
+              kept: dict[str, int] | None = None) -> DataFrame:
+        """Write one table of this run (the folder is new, so nothing is replaced) and read it back.
+
+        ``kept`` names folders of earlier runs that belong to the table too.
+        """
         # Rows of one partition meet before they are written, else every task writes a file for each.
-        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
+        writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
+        folder = f"{self.run_id}/{name}"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        stored = self.store.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
-        self.counts[name] = stored.count()
-        self.columns[name] = list(df.columns)
-        return stored
+            self.tables[name] = StoredTable(df.schema, {folder: 0})
+            try:
+                found = self.read(name).groupBy(partition_by).count().collect()
+            except AnalysisException:  # no rows, so no partition
+                found = []
+            parts = {f"{folder}/{_partition(partition_by, value)}": n for value, n in found}
+        else:
+            parts = {folder: self.store.spark.read.schema(df.schema).parquet(self.path(name)).count()}
+        self.tables[name] = StoredTable(df.schema, {**(kept or {}), **parts})
+        return self.read(name)
 
     def commit(self) -> DataFrame:
         """Publish the run: write its manifest, making its tables the current ones."""
-        rows = [(name, count, self.run_id, ",".join(self.columns[name])) for name, count in self.counts.items()]
-        manifest = self.store.spark.createDataFrame(
-            rows, "table_name string, row_count long, run_id string, columns string")
+        rows = [(name, self.run_id, table.schema.json(), list(table.parts.items())) for name, table in self.tables.items()]
+        manifest = self.store.spark.createDataFrame(rows, _MANIFEST)
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.store.root}/manifests/{self.run_id}")
-        return manifest.select("table_name", "row_count")
+        return self.row_counts()
 
 
 class TableStore:
@@ -70,35 +148,32 @@ class TableStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return Run(self, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
-    def manifests(self) -> DataFrame | None:
+    def runs(self) -> list[str]:
+        """Committed runs, newest first. Only the folder is listed; no manifest is read."""
         try:
-            return self.spark.read.parquet(f"{self.root}/manifests/*")
+            files = self.spark.read.format("binaryFile").load(f"{self.root}/manifests/*/part-*").select("path")
         except AnalysisException:
-            return None
-
-    def latest_run(self, table: str | None = None) -> str | None:
-        """The newest committed run (that holds ``table``, when given)."""
-        manifests = self.manifests()
-        if manifests is None:
-            return None
-        if table:
-            manifests = manifests.filter(F.col("table_name") == table)
-        row = manifests.agg(F.max("run_id").alias("run_id")).collect()[0]
-        return row["run_id"]
+            return []
+        return sorted({r["path"].rsplit("/", 2)[1] for r in files.collect()}, reverse=True)
+
+    def newest(self, names: Iterable[str]) -> Build | None:
+        """The newest build that holds all the given tables, or none."""
+        wanted = set(names)
+        for run_id in self.runs():
+            rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.root}/manifests/{run_id}").collect()
+            if wanted <= {r["table_name"] for r in rows}:
+                return Build(self, run_id, {r["table_name"]: StoredTable(
+                    StructType.fromJson(json.loads(r["schema"])), {p["folder"]: p["row_count"] for p in r["parts"]}) for r in rows})
+        return None
+
+    def build(self, names: Iterable[str]) -> Build:
+        """As ``newest``, but a KeyError if there is none."""
+        names = list(names)
+        found = self.newest(names)
+        if found is None:
+            raise KeyError(f"no committed build under {self.root} holds {names}")
+        return found
 
     def read(self, name: str) -> DataFrame:
-        """The newest committed copy of a table, with its columns in their written order."""
-        manifests = self.manifests()
-        entry = None if manifests is None else (
-            manifests.filter(F.col("table_name") == name).orderBy(F.desc("run_id")).limit(1).collect())
-        if not entry:
-            raise KeyError(f"no committed table {name!r} under {self.root}")
-        run_id, columns = entry[0]["run_id"], entry[0]["columns"].split(",")
-        return self.spark.read.parquet(f"{self.root}/runs/{run_id}/{name}").select(*columns)
-
-    def row_counts(self, run_id: str | None = None) -> DataFrame:
-        run_id = run_id or self.latest_run()
-        manifests = self.manifests()
-        if manifests is None or run_id is None:
-            raise KeyError(f"no committed run under {self.root}")
-        return manifests.filter(F.col("run_id") == run_id).select("table_name", "row_count")
+        """The newest committed copy of one table. Take tables that must fit together from one ``build``."""
+        return self.build([name]).read(name)

@@ -10,13 +10,13 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from haulstar.sources.raw import RawSources
-from haulstar.sources.schemas import RAW_SCHEMAS
+from haulstar.sources.schemas import ALL_SCHEMAS
 
 D = dt.date
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]):
-    schema = RAW_SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 
@@ -113,4 +113,4 @@ def event(event_id: str, trip_id: str, load_id: str, kind="Delivery", facility="
 def sources(spark: SparkSession, **changes: list[dict]) -> RawSources:
     rows = base_rows()
     rows.update(changes)
-    return RawSources(spark, tables={name: table(spark, name, rows[name]) for name in RAW_SCHEMAS})
+    return RawSources(spark, tables={name: table(spark, name, rows.get(name, [])) for name in ALL_SCHEMAS})

@@ -2,37 +2,55 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from haulstar.operators.quality import check_accepted_values, check_not_null, check_relationship, check_unique
+from haulstar import entrypoints as ep
+from haulstar.operators.quality import Check, list_offenders, run_checks
 from haulstar.plans import jobs
 from haulstar.plans.compare import compare_rows, spark_rows
-from haulstar.plans.refresh import changed_trip_ids, refresh_route_trips
+from haulstar.plans.refresh import changed_trips, refresh_marts, report_marts, trip_digests
 from haulstar.plans.reports import customers
 from haulstar.plans.warehouse import MARTS, Warehouse
+from haulstar.sources.csv_folder import load_csv_folder
 from haulstar.sources.raw import RawSources, SchemaMismatch
 from haulstar.sources.schemas import RAW_SCHEMAS
-from haulstar.sources.store import TableStore
+from haulstar.sources.store import Run, TableStore
 from haulstar.streaming import rollups
 from tests.builders import event, fuel, load, sources, trip
 
+D = dt.date
+
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_checks_count_violations(spark):
-    df = spark.createDataFrame(
-        [("a", "x", "P1"), ("a", None, "P1"), ("b", "X ", "P9"), (None, "y", None)], "k string, v string, p string")
-    parents = spark.createDataFrame([("P1",), ("P1",), ("P2",)], "id string")
-    assert rows(check_unique(df, "t", "k")) == [("unique", "t", "k", 4, 1)]
-    assert rows(check_not_null(df, "t", ["k", "v"])) == [("not_null", "t", "k", 4, 1), ("not_null", "t", "v", 4, 1)]
-    assert rows(check_accepted_values(df, "t", "v", ["x", "y"])) == [("accepted_values", "t", "v", 4, 1)]
-    assert rows(check_relationship(df, "t", "p", parents, "id")) == [("relationship", "t", "p", 4, 1)]
+def test_checks_count_and_list_violations(spark):
+    child = spark.createDataFrame(
+        [("a", "x", "P1"), ("a", None, "P1"), ("b", "X ", "P9"), ("c", "X ", "P9"), (None, "y", None)], "k string, v string, p string")
+    parents = spark.createDataFrame([("P1",), ("P1",), ("P2",), (None,)], "id string")
+    none = spark.createDataFrame([], "k string")
+    checks = [
+        Check("unique", "t", "k"), Check("unique", "none", "k"), Check("unique", "parents", "id"), Check("not_null", "t", "k"),
+        Check("not_null", "t", "v"), Check("accepted_values", "t", "v", accepted=("x", "y")),
+        Check("relationship", "t", "p", parent=("parents", "id"))]
+    tables = {"t": child, "none": none, "parents": parents}
+    assert rows(run_checks(tables, checks)) == [
+        ("accepted_values", "t", "v", 5, 2), ("not_null", "t", "k", 5, 1), ("not_null", "t", "v", 5, 1),
+        ("relationship", "t", "p", 5, 2), ("unique", "none", "k", 0, 0), ("unique", "parents", "id", 4, 1), ("unique", "t", "k", 5, 1)]
+    assert set(map(tuple, list_offenders(tables, checks).collect())) == {
+        ("accepted_values", "t", "v", "X ", 2), ("not_null", "t", "k", None, 1), ("not_null", "t", "v", None, 1),
+        ("relationship", "t", "p", "P9", 2), ("unique", "parents", "id", "P1", 2), ("unique", "t", "k", "a", 2)}
+
+
+def test_source_checks_read_each_table_once(spark, data_dir):
+    plan = jobs.validate_raw_sources(RawSources(spark, f"{data_dir}/odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(jobs.UNIQUE_TABLES)
 
 
 def test_ingest_replaces_by_new_run_and_counts_repeats(spark, data_dir, scratch_dir):
@@ -126,25 +144,100 @@ def test_stream_facility_detention_counts_late_rows(spark, data_dir, scratch_dir
     assert rows(got.select("facility_id", "total_events", "last_event_time")) == rows(totals)
 
 
-def test_refresh_matches_full_rebuild_and_is_idempotent(spark, scratch_dir):
-    # made-up snapshots: a trip arrives, a load's revenue changes, a fuel purchase arrives, a trip disappears
-    old = sources(spark, loads=[load("L1"), load("L2"), load("L3")],
-                  trips=[trip("T1", "L1"), trip("T2", "L2"), trip("T3", "L3")],
+def made_up_snapshots(spark):
+    """A trip arrives, a load's revenue changes, a fuel purchase arrives, a trip disappears; March stays as it is."""
+    march = [trip("T5", "L5", dispatch_date=D(2024, 3, 9)), trip("T5", "L5", dispatch_date=D(2024, 3, 9))]
+    old = sources(spark, loads=[load("L1"), load("L2"), load("L3"), load("L5")],
+                  trips=[trip("T1", "L1"), trip("T2", "L2"), trip("T3", "L3", dispatch_date=D(2024, 2, 1)), *march],
                   fuel_purchases=[fuel("F1", "T1", 100.0)],
                   delivery_events=[event("E1", "T2", "L2", minutes=300)])
-    new = sources(spark, loads=[load("L1"), load("L2", revenue=900.0), load("L3"), load("L4")],
-                  trips=[trip("T1", "L1"), trip("T2", "L2"), trip("T4", "L4")],
+    new = sources(spark, loads=[load("L1"), load("L2", revenue=900.0), load("L3"), load("L4"), load("L5")],
+                  trips=[trip("T1", "L1"), trip("T2", "L2"), trip("T4", "L4"), *march],
                   fuel_purchases=[fuel("F1", "T1", 100.0), fuel("F2", "T4", 50.0)],
                   delivery_events=[event("E1", "T2", "L2", minutes=300)])
+    return old, new
+
+
+def test_refresh_finds_changed_trips_and_keeps_other_months(spark, scratch_dir):
+    old, new = made_up_snapshots(spark)
+    changed = changed_trips(trip_digests(Warehouse(old)), trip_digests(Warehouse(new)))
+    assert rows(changed) == [("T2", [D(2024, 1, 1)]), ("T3", [D(2024, 2, 1)]), ("T4", [D(2024, 1, 1)])]
     store = TableStore(spark, scratch_dir)
-    refresh_route_trips(old, store, changed=None)
-    changed = changed_trip_ids(old, new)
-    assert sorted(r["trip_id"] for r in changed.collect()) == ["T2", "T3", "T4"]
-    got = refresh_route_trips(new, store, changed)
-    want = Warehouse(new).fct_route_trips
-    assert compare_rows(spark_rows(got), spark_rows(want)) == []
-    again = refresh_route_trips(new, store, changed_trip_ids(new, new))
-    assert compare_rows(spark_rows(again), spark_rows(want)) == []
+    first = refresh_marts(old, store, as_of="2025-06-30")
+    second = refresh_marts(new, store, as_of="2025-06-30")
+    for name in ("trip_base", "fct_route_trips", "fct_driver_monthly", "fct_lane_monthly"):
+        folders = {f.rsplit("=", 1)[1]: f.split("/")[0] for f in second.tables[name].parts}
+        assert folders == {"2024-01-01": second.run_id, "2024-03-01": first.run_id}, name
+
+
+def test_all_marts_of_a_refresh_equal_a_full_rebuild_and_appear_together(spark, scratch_dir, monkeypatch):
+    old, new = made_up_snapshots(spark)
+    store = TableStore(spark, scratch_dir)
+    refresh_marts(old, store, as_of="2025-06-30")
+
+    def stops(run):
+        raise RuntimeError("stopped before the build was published")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Run, "commit", stops)
+        refresh_marts(new, store, as_of="2025-06-30")
+    revenue = {r.mart_name: r.total_revenue for r in report_marts(store.build(MARTS)).collect()}
+    assert revenue["fct_route_trips"] == revenue["fct_lanes_summary"] == revenue["fct_lane_monthly"] == 6000.0
+
+    builds = [refresh_marts(new, store, as_of="2025-06-30") for _ in range(2)]
+    wanted = Warehouse(new, as_of="2025-06-30")
+    for name in MARTS:
+        want = spark_rows(wanted[name])
+        for build in (*builds, store.build(MARTS)):
+            assert compare_rows(spark_rows(build.read(name)), want) == [], name
+    assert len({r.build_id for r in report_marts(store.build(MARTS)).collect()}) == 1
+
+
+def test_reports_never_mix_builds(spark, scratch_dir):
+    old, new = made_up_snapshots(spark)
+    store = TableStore(spark, scratch_dir)
+    refresh_marts(old, store, as_of="2025-06-30")
+    refresh_marts(new, store, names=["fct_route_trips"])  # only one mart is renewed
+    assert store.read("fct_route_trips").where("trip_id = 'T4'").count() == 1
+    stored = Warehouse.from_store(new, store)
+    assert stored.fct_route_trips.where("trip_id = 'T4'").count() == 0
+    published = dict(rows(jobs.publish_marts(spark, store)))
+    assert published["fct_route_trips"] == spark.table("fct_route_trips").count() == stored.fct_customer_trips.count()
+
+
+def test_any_csv_folder_loads_without_losing_anything(spark, scratch_dir):
+    # made-up exports: codes, quoted separators, line breaks, an empty column and a record with too many fields
+    with open(f"{scratch_dir}/codes.csv", "w") as out:
+        out.write('zip,flag,n,amount,day,at,big,note,none\n01001,TRUE,-5,1.50,2024-01-31,2024-01-31 10:00:00,12345678901234567890,"a, ""b""\nc",\n'
+                  '90210,false,7,1e3,2024-02-29,2024-01-31T10:00:00.5,1, x ,\n')
+    with open(f"{scratch_dir}/extra.csv", "w") as out:
+        out.write("a,b\n1,0.1\n2,3,4\n,\n0,0.12345678901234567890\n")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    found = rows(load_csv_folder(scratch_dir, store))
+    kinds = ["string", "boolean", "bigint", "double", "date", "timestamp_ntz", "string", "string"]
+    names = ["zip", "flag", "n", "amount", "day", "at", "big", "note"]
+    assert found == sorted([("codes", c, k, 2, 2) for c, k in zip(names, kinds)] + [
+        ("codes", "none", "string", 2, 0), ("extra", "a", "bigint", 3, 2), ("extra", "b", "string", 3, 2)])
+    codes = store.read("codes").orderBy("zip").collect()
+    assert [(r.zip, r.n, r.amount, r.note) for r in codes] == [("01001", -5, 1.5, 'a, "b"\nc'), ("90210", 7, 1000.0, " x ")]
+    assert [r._rejected_record for r in store.read("extra_rejected").collect()] == ["2,3,4"]
+
+
+def test_geography_job_stores_cities_and_assignments(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    cities = jobs.build_geography(sources(spark), store)
+    assert rows(cities.select("city", "region_id")) == [("Alpha", "RGN00000"), ("Beta", "RGN00001")]
+    build = store.build(["cities", "city_zips_map", "lanes", "facilities", "routes"])
+    assert {n: t.row_count for n, t in build.tables.items()} == {"cities": 2, "city_zips_map": 2, "lanes": 4, "facilities": 2, "routes": 3}
+
+
+def test_staged_exports_keep_every_row(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    src = RawSources(spark, folder)
+    assert ep.stg_safety_incidents(spark, folder).exceptAll(src.safety_incidents).count() == 0
+    both = ep.stg_monthly_metrics(spark, folder)
+    assert both.count() == src.driver_monthly_metrics.count() + src.truck_utilization_metrics.count()
+    assert both.where("driver_id IS NULL AND truck_id IS NULL").count() == 0
 
 
 def test_streams_read_tables_stored_as_folders_and_recover_inside_a_batch(spark, data_dir, scratch_dir, monkeypatch):
@@ -164,9 +257,3 @@ def test_streams_read_tables_stored_as_folders_and_recover_inside_a_batch(spark,
     got = rollups.run_trip_fuel_rollup(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", batch_bytes=1000)
     want = purchases.filter(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
     assert rows(got.select("trip_id", "fuel_stops")) == rows(want)
-
-
-def test_checks_of_an_empty_table_count_zero(spark):
-    none = spark.createDataFrame([], "k string")
-    assert rows(check_unique(none, "t", "k")) == [("unique", "t", "k", 0, 0)]
-    assert rows(check_relationship(none, "t", "k", none, "k")) == [("relationship", "t", "k", 0, 0)]
