@@ -36,9 +36,10 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
              "mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base col embed hr input link meta param source track".split())
+#: Elements that hold text of the element around them.
+PARAGRAPHS = set("p pre h1 h2 h3 h4 h5 h6".split())
 #: Open elements that the start of an element ends.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-        "body": {"head"}}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 _ATTRIBUTES = r"""(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>"""
 _TAG = re.compile(
@@ -46,23 +47,28 @@ _TAG = re.compile(
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.I) for tag in RAW}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TARGET = re.compile(r"(?:^|\s)href\s*=", re.I)
 _LABEL = re.compile(r'data-content="(true|false)"')
 
 
 @dataclass
 class Node:
-    """A block element, with the characters of text and of link text below it."""
+    """A block element, with the characters of text in it or in paragraphs of its own, of all text and of all link text below it."""
 
     tag: str
     parent: int
     rest: str = ""
+    own: int = 0
     chars: int = 0
     linked: int = 0
 
 
 @dataclass
 class Page:
-    """Nodes in page order, parents first, and text blocks with the node that holds each."""
+    """Nodes in page order, parents first, and text blocks with the node that holds each.
+
+    The first node is the page's body. It also holds text that no element does, so a page without markup is a body of text.
+    """
 
     nodes: list[Node] = field(default_factory=lambda: [Node("#root", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
@@ -105,19 +111,23 @@ def parse(html: str | None) -> Page:
     page, html = Page(), html or ""
     nodes, open_nodes, open_tags = page.nodes, [0], Counter()
     pieces: list[str] = []
-    in_link, at, linked = False, 0, 0
+    #: The node in which a link is open, or -1. An anchor without a target is no link, and an unclosed link ends with its node.
+    link_in, at, linked = -1, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
             page.blocks.append((open_nodes[-1], text))
+            nodes[open_nodes[-1]].own += len(text)
             nodes[open_nodes[-1]].chars += len(text)
             nodes[open_nodes[-1]].linked += min(linked, len(text))
         pieces.clear()
         linked = 0
 
     def pop() -> None:
+        nonlocal link_in
+        link_in = -1 if link_in == open_nodes[-1] else link_in
         open_tags[nodes[open_nodes.pop()].tag] -= 1
 
     def add(text: str) -> None:
@@ -125,7 +135,7 @@ def parse(html: str | None) -> Page:
         if text:
             text = unescape(text)
             pieces.append(text)
-            linked += len(text) * in_link
+            linked += len(text) * (link_in >= 0)
 
     for start, end, tag, close, rest in _marks(html):
         add(html[at:start])
@@ -134,12 +144,16 @@ def parse(html: str | None) -> Page:
             continue
         if tag in INLINE:
             if tag == "a":
-                in_link = not close
+                link_in = open_nodes[-1] if not close and _TARGET.search(rest) else -1
             elif tag == "br":
                 pieces.append(" ")
             continue
         end_block()
-        if close:
+        if tag in ("html", "body"):
+            while not close and nodes[open_nodes[-1]].tag == "head":
+                pop()
+            nodes[0].rest += f" {rest}"
+        elif close:
             if open_tags[tag] > 0:
                 while nodes[open_nodes[-1]].tag != tag:
                     pop()
@@ -154,13 +168,19 @@ def parse(html: str | None) -> Page:
     add(html[at:])
     end_block()
     for node in reversed(nodes[1:]):
+        nodes[node.parent].own += node.own * (node.tag in PARAGRAPHS)
         nodes[node.parent].chars += node.chars
         nodes[node.parent].linked += node.linked
     return page
 
 
 def features(node: Node) -> list[str]:
-    """What a node shows: its tag, the words that name it, its amount of text and its share of links."""
+    """What a node shows: its tag, the words that name it, its amount of text and its share of links.
+
+    The body's names tell of the whole site, so what counts there is how much text lies in no other element.
+    """
+    if node.parent < 0:
+        return [f"body:{min(node.own, 4000).bit_length() // 2}"]
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(node.rest)) if "=" in node.rest else ""
     words = {f"name:{w.lower()}" for w in _WORD.findall(names)}
     share = 4 * node.linked // node.chars if node.chars else -1
@@ -199,12 +219,13 @@ class ContentModel:
 def train_content_model(labelled: Iterable[str]) -> ContentModel:
     """Count the potentials on pages whose elements carry ``data-content="true"`` or ``"false"``.
 
-    An element without the attribute has its parent's label; the root is not content.
+    An element without the attribute has its parent's label; a body without it is not content.
     """
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     totals, steps = [0, 0], Counter()
     for html in labelled:
-        nodes, labels = parse(html).nodes, [0]
+        nodes = parse(html).nodes
+        labels = [int('data-content="true"' in nodes[0].rest)]
         for node in nodes[1:]:
             own = _LABEL.search(node.rest)
             labels.append(labels[node.parent] if own is None else int(own[1] == "true"))

@@ -42,12 +42,18 @@ FAMILIES = {
 }
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs}
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and the few numerals that count as parts of words too.
+_LETTERS = re.compile(r"[^\W\d_]+")
 _BLOCK = 1 << 20
 #: Bytes as the profile sees them: lower-case letters and non-ASCII bytes as they are, all else a space.
 _SEEN = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint32)
 
 
+def holds_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; numerals such as ``½`` are none."""
+    return any(any(map(str.isalpha, found[0])) for found in _LETTERS.finditer(text or ""))
+
+
 def profile(text: str) -> np.ndarray:
     """Square roots of the trigram shares of a whole text, hashed to ``FEATURES`` places."""
     data = np.frombuffer(f" {text} ".lower().encode("utf-8", "replace"), dtype=np.uint8)
@@ -71,7 +77,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and a confidence between 0 and 1."""
-        if text is None or not self.families or not _LETTER.search(text):
+        if not self.families or not holds_letter(text):
             return UNKNOWN, 0.0
         x = np.append(profile(text), 1.0)
         family_scores = self.family_weights @ x
@@ -147,7 +153,7 @@ def has_letter(text: Column | str) -> Column:
     @F.pandas_udf("boolean")
     def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            yield pd.Series([t is not None and _LETTER.search(t) is not None for t in part], dtype=bool)
+            yield pd.Series([holds_letter(t) for t in part], dtype=bool)
 
     return found(text)
 

@@ -13,7 +13,8 @@ phrases that come from different places never add up to one. The first occurrenc
 of a passage, by doc_id and position, stays. Later ones are removed; shorter
 repeats are ordinary phrases and stay.
 
-Digests are counted with partial sums before they move, and met again in a
+Digests of 96 bits tell passages apart at any size of corpus. They are counted
+with partial sums before they move, and met again in a
 join that Spark can split, so a passage that a third of all documents share does
 no harm. Texts move once.
 
@@ -107,8 +108,8 @@ def passage_bounds(ends: np.ndarray, words: np.ndarray, min_words: int) -> tuple
 
 
 def passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
-    """The passages of all documents that are compared: doc_id, place, digest."""
-    fields = [("doc_id", pa.int64()), ("place", pa.int64()), ("digest", pa.int64())]
+    """The passages of all documents that are compared: doc_id, place, and a digest in two parts."""
+    fields = [("doc_id", pa.int64()), ("place", pa.int64()), ("digest", pa.int64()), ("more", pa.int32())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,8 +117,9 @@ def passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WOR
             for row, doc_id in enumerate(ids):
                 data = (texts[row].as_py() or "").encode("utf-8", "replace")
                 starts, ends = passage_bounds(*chunk_ends(data, reach), min_words)
-                digests = [xxhash.xxh3_64_intdigest(data[s:e]) for s, e in zip(starts.tolist(), ends.tolist())]
-                out.append((np.full(len(ends), doc_id), (starts << _LENGTH_BITS) + ends - starts, np.array(digests, dtype="<u8").view("<i8")))
+                digests = b"".join([xxhash.xxh3_128_digest(data[s:e])[:12] for s, e in zip(starts.tolist(), ends.tolist())])
+                digest = np.frombuffer(digests, dtype=[("digest", "<i8"), ("more", "<i4")])
+                out.append((np.full(len(ends), doc_id), (starts << _LENGTH_BITS) + ends - starts, digest["digest"], digest["more"]))
                 size = sum(len(o[0]) for o in out) if row % 256 == 0 else 0
                 if size > _BLOCK or row == len(ids) - 1:
                     yield pa.RecordBatch.from_arrays(
@@ -126,7 +128,7 @@ def passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WOR
 
     out: list = []
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(cut, "doc_id long, place long, digest long"))
+            .mapInArrow(cut, "doc_id long, place long, digest long, more int"))
 
 
 def _runs(places: Iterable[int]) -> list[tuple[int, int]]:
@@ -145,9 +147,9 @@ def _runs(places: Iterable[int]) -> list[tuple[int, int]]:
 def remove_repeated_passages(docs: DataFrame, reach: int = REACH_WORDS, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_removed``, the bytes cut from each."""
     parts = passages(docs, reach, min_words)
-    repeated = (parts.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-                .where("n > 1").select("digest", "first"))
-    later = (parts.join(repeated, "digest").where(F.struct("doc_id", "place") != F.col("first"))
+    repeated = (parts.groupBy("digest", "more").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
+                .where("n > 1").drop("n"))
+    later = (parts.join(repeated, ["digest", "more"]).where(F.struct("doc_id", "place") != F.col("first"))
              .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("place").alias("_later")))
 
     @F.pandas_udf("text string, n_removed long")
@@ -163,6 +165,8 @@ def remove_repeated_passages(docs: DataFrame, reach: int = REACH_WORDS, min_word
                 rows.append((text, sum(e - s for s, e in runs)))
             yield pd.DataFrame(rows, columns=["text", "n_removed"])
 
-    joined = docs.join(later, F.col("doc_id") == F.col("_of"), "left").withColumn("_clean", cleaned("text", "_later"))
-    return joined.select(*[F.col("_clean.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"],
-                         "_clean.n_removed")
+    # The input's columns travel as one, so their names can't clash with those used here.
+    joined = (docs.select(F.struct("*").alias("row")).join(later, F.col("row.doc_id") == F.col("_of"), "left")
+              .withColumn("clean", cleaned("row.text", "_later")))
+    return joined.select(*[F.col("clean.text").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"],
+                         "clean.n_removed")

@@ -2,8 +2,8 @@
 
 A rule names a host and a path. It fits that host and its subdomains if the
 URL's path starts with the rule's. Each URL is expanded into every pair of a
-host suffix (at label borders) and a path prefix (at the lengths that rules
-have). Expressions meet the rules in an equi-join on the first four bytes of
+host suffix (of as many labels as rules have) and a path prefix (at the lengths
+that rules have). Expressions meet the rules in an equi-join on the first four bytes of
 their SHA-256, and the full digests confirm the hit. The longest rule wins; a
 URL that no rule fits is allowed.
 
@@ -47,13 +47,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = [r[0] for r in rules.select(F.length("path")).where("path is not null").distinct().collect()]
     named = (rules.where("host is not null and path is not null").groupBy(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"))
              .agg(F.max("verdict").alias("verdict")))
+    sizes = [r[0] for r in named.select(F.size(F.split("rule_host", r"\."))).distinct().collect()]
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    split = pages.select(*own, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    # The input's columns travel as one, so their names can't clash with those used here.
+    split = pages.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     split = split.withColumn("_seen", F.substring("path", 1, max(lengths, default=0)))
 
     seen = split.select("host", "_seen").distinct()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in sorted(sizes)]).cast("array<string>"))
     heads = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>"), lambda n: n <= F.length("_seen"))
     expressions = _hashed(seen.withColumn("rule_host", F.explode(suffixes)).withColumn("_n", F.explode(heads))
                           .withColumn("rule_path", F.substring(F.col("_seen"), F.lit(1), F.col("_n"))))
@@ -63,4 +64,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     best = (fits.groupBy("host", "_seen").agg(F.max(F.struct(F.length("rule"), "size", "rule", "verdict")).alias("best"))
             .select("host", "_seen", "best.rule", "best.verdict"))
     return (split.join(best, ["host", "_seen"], "left")
-            .select(*own, "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict")))
+            .select(*[F.col("row")[c].alias(c) for c in own], "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict")))

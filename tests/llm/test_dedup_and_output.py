@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from haulstar.llm import queries
@@ -194,7 +195,8 @@ def plain_line_dedup(texts):
     for doc_id, text in enumerate(texts):
         lines = (text or "").split("\n")
         for at in range(len(lines) - 2):
-            if seen.setdefault(tuple(lines[at:at + 3]), (doc_id, at)) != (doc_id, at):
+            speaks = re.search(r"[^\W_]", "".join(lines[at:at + 3]))
+            if speaks and seen.setdefault(tuple(lines[at:at + 3]), (doc_id, at)) != (doc_id, at):
                 gone.setdefault(doc_id, set()).update(range(at, at + 3))
     return {i: t if i not in gone else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone[i]) for i, t in enumerate(texts)}
 
@@ -292,3 +294,23 @@ def test_pipeline_keeps_documents_without_language_labels(spark, scratch_dir):
         table.write.parquet(f"{scratch_dir}/{name}/documents.parquet")
         items.write.parquet(f"{scratch_dir}/{name}/benchmark.parquet")
         assert sorted(r.doc_id for r in corpus_pipeline.run(spark, f"{scratch_dir}/{name}").collect()) == list(range(12))
+
+
+def test_layout_lines_of_clean_texts_stay(spark):
+    code = ["class A {\n  int f() {\n    if (x) {\n      return 1;\n    }\n  }\n}\n", "class B {\n  int g() {\n    if (y) {\n      go(2);\n    }\n  }\n}\n",
+            "first part\n\n\n\nsecond part", "other text\n\n\n\nwith a break"]
+    docs = docs_of(spark, code).withColumn("gone", F.lit(1)).withColumn("_later", F.lit(2))
+    cleaned = remove_repeated_lines(docs)
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == code
+    assert cleaned.columns == [*docs.columns, "n_removed"]
+    assert [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == code
+
+
+def test_pipeline_drops_other_languages(spark, data_dir):
+    import corpus_pipeline
+
+    docs = queries.read_table(spark, f"{data_dir}/sf0.001", "documents")
+    kept = corpus_pipeline.keep_languages(spark, docs, data_dir, languages=["fr"])
+    langs = {r.lang: r["count"] for r in kept.groupBy("lang").count().collect()}
+    assert langs["fr"] >= 0.9 * docs.where("lang = 'fr'").count() and langs["fr"] > 0.9 * sum(langs.values())
+    assert kept.columns == docs.columns

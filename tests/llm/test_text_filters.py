@@ -9,9 +9,9 @@ import pytest
 
 from haulstar.llm import queries
 from haulstar.llm.decontaminate import decontaminate, match_report
-from haulstar.llm.html_text import parse, train_content_model
+from haulstar.llm.html_text import main_text, parse, train_content_model
 from haulstar.llm.labelled_pages import labelled_pages
-from haulstar.llm.language_id import identify_languages, train_language_model
+from haulstar.llm.language_id import holds_letter, identify_languages, train_language_model
 from haulstar.llm.quality_rules import host_rates, judge_quality
 from haulstar.llm.url_filter import RULES, judge_urls
 
@@ -54,7 +54,7 @@ def test_main_text_of_unseen_layouts(content_model):
     for html in labelled_pages(150, seed=99):
         bare = re.sub(r' data-content="\w+"', "", html)
         page, marked = parse(bare), parse(html)
-        labels = [0]
+        labels = [int('data-content="true"' in marked.nodes[0].rest)]
         for node in marked.nodes[1:]:
             own = re.search('data-content="(true|false)"', node.rest)
             labels.append(labels[node.parent] if own is None else int(own[1] == "true"))
@@ -137,7 +137,7 @@ def plain_matches(text, items):
                 if tuple(words[i:i + len(w)]) == w:
                     hit.update(range(i, i + len(w)))
                     found.add(str(item_id))
-    return len(words), len(hit), sorted(found)
+    return len(words), len(hit), sorted(found - {"None"})
 
 
 def test_benchmark_passages(spark):
@@ -147,12 +147,16 @@ def test_benchmark_passages(spark):
     def text(n):
         return " ".join(rng.choice(vocabulary) for _ in range(n))
 
-    items = [(1, text(30)), (2, text(12)), (30, "zz Qq"), (4, None), (5, "!!"), (6, text(10)), (6, text(11)), (7, "the of the of the of the of the of the of")]
+    items = [(1, text(30)), (2, text(12)), (30, "zz Qq"), (4, None), (5, "!!"), (6, text(10)), (6, text(11)), (7, "the of the of the of the of the of the of"),
+             (None, "an item without an id that some text holds word for word"), (8, "two short passages of ten words each side by side"),
+             (9, "and the second one that follows right after the first")]
     docs = [None, "", "...", text(400), "a " + items[0][1].upper() + ". b", items[0][1][9:], "x-zz,qq-zz qq", "The of " * 30,
-            items[1][1] + " " + items[1][1], "qq zz", items[5][1] + text(50)] + [text(25) + items[5][1] for _ in range(5)]
+            items[1][1] + " " + items[1][1], "qq zz", items[5][1] + text(50), "so an item without an id that some text holds word for word", items[9][1] + " " + items[10][1]] + [text(25) + items[5][1] for _ in range(5)]
     table = spark.createDataFrame(items, "item_id long, text string")
     found = match_report(docs_of(spark, docs), table).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == {i: plain_matches(t, items) for i, t in enumerate(docs)}
+    side_by_side = next(r for r in found if r.doc_id == 12)
+    assert side_by_side.longest == 10 and [tuple(m) for m in side_by_side.matches] == [(0, 10, ["8"]), (10, 20, ["9"])]
     in_blocks = match_report(docs_of(spark, docs), table, limit=100).collect()
     assert sorted(in_blocks) == sorted(found)
 
@@ -198,3 +202,33 @@ def test_item_digest(spark, data_dir):
     found = queries.benchmark_overlap(spark, f"{data_dir}/sf0.001")
     clean = found.where("not contaminated").first()
     assert clean.items_sha256 == hashlib.sha256(b"").hexdigest() and clean.n_items == 0
+
+
+def test_only_letters_make_a_text_of_some_language():
+    assert [holds_letter(t) for t in (None, "", "½ ² ① Ⅷ 12_", "½ ª", "12 ж", "x")] == [False, False, False, True, True, True]
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<a name="top"><h1>Big news today</h1><p>{}</p>', "Big news today\n{}"),
+    ('<article><p>See <a name="n1"/>note one.</p><p>{}</p></article>', "See note one.\n{}"),
+    ("{}", "{}"),
+    ("<body>{}<br><br>More text.<p>{}</p></body>", "{} More text.\n{}"),
+    ('<nav><a href="/">Home</a></nav><article><h1>On the road</h1><p>In short.</p><p><a href="/x">{}</a></p></article>', "On the road\nIn short.\n{}"),
+])
+def test_anchors_and_bare_text_are_content(content_model, page, text):
+    words = "Drivers wait longer at docks than they did last year, and shippers pay for it. " * 3
+    assert content_model.main_text(page.replace("{}", words)) == text.replace("{}", words.strip())
+
+
+def test_main_text_of_a_table(spark, content_model):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>One and two</p>"), (3, "<p>One and two</p>")], "page_id long, html string")
+    found = pages.select("page_id", main_text("html", content_model).alias("text"))
+    assert sorted(map(tuple, found.collect())) == [(1, ""), (2, ""), (3, "One and two"), (3, "One and two")]
+    assert pages.limit(0).select(main_text("html", content_model)).count() == 0
+
+
+def test_a_host_of_many_labels_is_judged_at_once(spark):
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://" + "a." * 60_000 + "net/x", 5)], "page_id long, url string, _seen long")
+    judged = judge_urls(pages, rules).collect()[0]
+    assert (judged.rule, judged.verdict, judged["_seen"]) == ("net/", "block", 5)
