@@ -1,6 +1,6 @@
 """From raw documents to token files: five stages, each stored before the next one reads it.
 
-Documents in no known language go first, then near copies and documents that
+Documents in other languages than the corpus is to have go first, then near copies and documents that
 hold benchmark passages. What is left is put in the order of the training mix
 and written as token ids in that order.
 """
@@ -8,25 +8,33 @@ and written as token ids in that order.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstar.llm.decontaminate import decontaminate
-from haulstar.llm.language_id import UNKNOWN, has_letter, language_of, train_language_model
+from haulstar.llm.language_id import has_letter, language_of, train_language_model
 from haulstar.llm.mixing import mix_sources
 from haulstar.llm.queries import held_out, read_table, token_counts
 from haulstar.llm.simhash import drop_near_copies
 from haulstar.session import ensure_checkpoint_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language. Where no labels teach a model, all that hold a letter stay."""
+#: Languages that stay in the corpus, as the labels name them.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Keep documents that the model finds to be in one of ``languages``.
+
+    Where no labels teach a model, all documents that hold a letter stay.
+    """
     model = train_language_model(docs.where(~held_out())) if "lang" in docs.columns else None
     if model is None or not model.families:
         return docs.where(has_letter("text"))
-    return docs.where(language_of("text", model)["lang"] != UNKNOWN)
+    return docs.where(language_of("text", model)["lang"].isin(*languages))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +58,13 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
         docs.select("_metadata.file_name", "_metadata.row_index").schema
     except AnalysisException:
         return token_counts(docs)
-    return token_counts(docs, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
+    # Part numbers have five digits, or more from the 100,000th file on.
+    name = F.col("_metadata.file_name")
+    return token_counts(docs, [F.length(name), name, F.col("_metadata.row_index")])
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_languages),
     ("near_dedup", keep_one_of_near_copies),
     ("decontamination", drop_benchmark_documents),
     ("mixing", mix),
