@@ -55,6 +55,11 @@ def _points(weights: DataFrame, cities: DataFrame) -> DataFrame:
             .checkpoint())
 
 
+def _centre(column: str) -> Column:
+    """The weighted mean of a group, or the plain one if no member has a weight."""
+    return F.coalesce(F.try_divide(F.sum(F.col("weight") * F.col(column)), F.sum("weight")), F.avg(column))
+
+
 def _centers_array(centers) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("id"), F.lit(float(c[0])).alias("lat"), F.lit(float(c[1])).alias("lng"))
                      for i, c in enumerate(centers)])
@@ -63,12 +68,12 @@ def _centers_array(centers) -> Column:
 def _first_centers(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """k rows of (weight, latitude, longitude), each drawn by weight × squared distance to those before it."""
     weight, places = sample[:, 0], sample[:, 1:]
-    chance, chosen = weight, []
+    chance, chosen = weight if weight.sum() > 0 else np.ones(len(sample)), []
     for _ in range(k):
-        if chance.sum() <= 0:
-            chance = np.ones(len(sample))
         chosen.append(places[rng.choice(len(sample), p=chance / chance.sum())])
-        chance = weight * np.min([((places - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+        apart = np.min([((places - c) ** 2).sum(axis=1) for c in chosen], axis=0)
+        # Once every weighted city is a center, the others take their turn, and then any.
+        chance = next(c for c in (weight * apart, apart, np.ones(len(sample))) if c.sum() > 0)
     return np.array(chosen)
 
 
@@ -133,8 +138,8 @@ def refine(points: DataFrame, centers, tolerance: float = 1e-12):
     while True:
         best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
         means = points.groupBy(best["id"].alias("c")).agg(
-            (F.sum(F.col("weight") * F.col("latitude")) / F.sum("weight")).alias("lat"),
-            (F.sum(F.col("weight") * F.col("longitude")) / F.sum("weight")).alias("lng"),
+            _centre("latitude").alias("lat"),
+            _centre("longitude").alias("lng"),
         ).collect()
         moved = list(centers)
         for r in means:
@@ -154,8 +159,8 @@ def assign_clusters(points: DataFrame, centers) -> DataFrame:
     best = nearest(F.col("latitude"), F.col("longitude"), _centers_array(centers))
     assigned = points.withColumn("_fit_cluster", best["id"])
     centroids = assigned.groupBy("_fit_cluster").agg(
-        (F.sum(F.col("weight") * F.col("latitude")) / F.sum("weight")).alias("centroid_latitude"),
-        (F.sum(F.col("weight") * F.col("longitude")) / F.sum("weight")).alias("centroid_longitude"),
+        _centre("latitude").alias("centroid_latitude"),
+        _centre("longitude").alias("centroid_longitude"),
     ).withColumn("cluster", (F.row_number().over(
         Window.orderBy("centroid_latitude", "centroid_longitude", "_fit_cluster")) - 1).cast("long"))
     return assigned.join(F.broadcast(centroids), "_fit_cluster").drop("_fit_cluster")
@@ -192,8 +197,8 @@ def _top_members(members: DataFrame, group_col: str, n: int) -> DataFrame:
 def _profile(members: DataFrame, group_col: str, top_n: int) -> DataFrame:
     stats = members.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("city_count"),
-        (F.sum(F.col("weight") * F.col("latitude")) / F.sum("weight")).alias("centroid_latitude"),
-        (F.sum(F.col("weight") * F.col("longitude")) / F.sum("weight")).alias("centroid_longitude"),
+        _centre("latitude").alias("centroid_latitude"),
+        _centre("longitude").alias("centroid_longitude"),
     )
     return stats.join(_top_members(members, group_col, top_n), group_col)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulstar import entrypoints as ep
 from haulstar.plans import clustering, geography
 from haulstar.plans.compare import compare_rows, spark_rows
-from haulstar.plans.refresh import changed_trip_ids, refresh_route_trips
+from haulstar.plans.refresh import changed_trips, refresh_marts, trip_digests
 from haulstar.plans.reports import customers, executive, facilities
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources
@@ -146,10 +146,10 @@ def test_refresh_follows_changed_regions(spark, data_dir, scratch_dir):
     moved = old.regions.withColumn("centroid_longitude", F.when(F.col("region_id") == "RGN00003", -100.0).otherwise(F.col("centroid_longitude")))
     new = old.with_tables(regions=moved)
     store = TableStore(spark, f"{scratch_dir}/refresh")
-    refresh_route_trips(old, store, changed=None)
-    refreshed = refresh_route_trips(new, store, changed=changed_trip_ids(old, new))
+    refresh_marts(old, store, names=["fct_route_trips"])
+    refreshed = refresh_marts(new, store, names=["fct_route_trips"]).read("fct_route_trips")
     rebuilt = Warehouse(new).fct_route_trips
-    assert changed_trip_ids(old, new).count() > 0
+    assert changed_trips(trip_digests(Warehouse(old)), trip_digests(Warehouse(new))).count() > 0
     assert compare_rows(spark_rows(refreshed), spark_rows(rebuilt)) == []
 
 
@@ -176,3 +176,13 @@ def test_redrawn_regions_carry_all_freight(spark, data_dir):
 def test_group_top_k_is_limited_before_the_shuffle(wh):
     weights = clustering.city_weights(wh.cities, wh.sources.facilities)
     assert "WindowGroupLimit" in _plan(clustering.cluster_profiles(wh.cities, weights))
+
+
+def test_more_clusters_than_cities_with_a_weight(spark):
+    places = [(f"C{i}", float(w), float(i * i), float(i)) for i, w in enumerate([5, 3, 1, 0, 0, 0, 0, 0])]
+    cities = spark.createDataFrame([(c, c, "AA", lat, lng) for c, _, lat, lng in places],
+                                   "city_id string, city string, state string, latitude double, longitude double")
+    weights = spark.createDataFrame([(c, w) for c, w, _, _ in places], "city_id string, weight double")
+    assert {r.cluster for r in clustering.cluster_cities(weights, cities, k=5, starts=3).collect()} == set(range(5))
+    regions = clustering.discover_regions(weights, cities, k=5, starts=3).collect()
+    assert len(regions) == 5 and sum(r.city_count for r in regions) == 8
