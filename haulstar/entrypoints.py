@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstar.plans import clustering, dashboard, geography, jobs
-from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety
+from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety, usage
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore, default_root
@@ -231,6 +231,9 @@ trailer_type_revenue = _report(fleet.trailer_type_revenue)
 driver_safety_record = _report(safety.driver_safety_record)
 incident_by_terminal = _report(safety.incident_by_terminal)
 
+fuel_balance = _report(usage.fuel_balance)
+dock_congestion = _report(usage.dock_congestion)
+
 trips_left_out = _report(audit.trips_left_out)
 reconcile_monthly_metrics = _report(audit.reconcile_monthly_metrics)
 
