@@ -21,7 +21,7 @@ from haulstar.sources.raw import RawSources, SchemaMismatch
 from haulstar.sources.schemas import RAW_SCHEMAS
 from haulstar.sources.store import Run, TableStore
 from haulstar.streaming import rollups
-from tests.builders import event, fuel, load, sources, trip
+from tests.builders import event, fuel, load, sources, table, trip
 
 D = dt.date
 
@@ -257,3 +257,26 @@ def test_streams_read_tables_stored_as_folders_and_recover_inside_a_batch(spark,
     got = rollups.run_trip_fuel_rollup(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", batch_bytes=1000)
     want = purchases.filter(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n"))
     assert rows(got.select("trip_id", "fuel_stops")) == rows(want)
+
+
+def test_a_batch_run_again_after_it_was_published_changes_nothing(spark, scratch_dir):
+    purchases = [table(spark, "fuel_purchases", [fuel(f"F{i}", f"T{i % 3}", 10.0 + i)]) for i in range(9)]
+    store_batch = rollups._store_batch(f"{scratch_dir}/table", rollups.fuel_totals)
+    for number, batch in enumerate(purchases):
+        store_batch(batch, number)
+        store_batch(batch, number)
+    assert rows(rollups.trip_fuel_table(spark, scratch_dir)) == [
+        ("T0", 3, 39.0, 4.0), ("T1", 3, 42.0, 4.0), ("T2", 3, 45.0, 4.0)]
+
+
+def test_a_batch_rewrites_few_stored_rows():
+    """A thousand equal batches of new keys: each row is written again about log2(1000) times, and few sets remain."""
+    sets, rewritten = [], 0
+    for _ in range(1000):
+        merged = rollups.sets_to_merge(sets)
+        if merged:
+            rewritten += sum(sets[-merged:])
+            sets[-merged:] = [sum(sets[-merged:])]
+        sets.append(10)
+        assert len(sets) <= 11
+    assert sum(sets) == 10_000 and rewritten <= 10 * 10_000
