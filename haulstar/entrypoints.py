@@ -16,7 +16,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstar.plans import clustering, dashboard, geography, jobs
-from haulstar.plans.reports import audit, customers, drivers, executive, facilities, fleet, operations, routes, safety, usage
+from haulstar.plans.reports import (
+    audit,
+    customers,
+    drivers,
+    executive,
+    facilities,
+    fleet,
+    operations,
+    planning,
+    routes,
+    safety,
+    usage,
+)
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.raw import RawSources
 from haulstar.sources.store import TableStore, default_root
@@ -250,6 +262,8 @@ top_regions_monthly = _report(routes.top_regions_monthly)
 top_detention_lanes = _report(routes.top_detention_lanes)
 fuel_cost_by_route = _report(routes.fuel_cost_by_route)
 seasonal_load_volume = _report(routes.seasonal_load_volume)
+empty_truck_moves = _report(planning.empty_truck_moves)
+forecast_lane_trips = _report(planning.forecast_lane_trips)
 
 customer_rankings = _report(customers.customer_rankings)
 customer_type_segmentation = _report(customers.customer_type_segmentation)

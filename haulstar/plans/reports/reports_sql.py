@@ -9,6 +9,7 @@ list, as the report functions do by default.
 from __future__ import annotations
 
 from haulstar.plans.reports.audit import AUDIT_SQL
+from haulstar.plans.reports.planning import PLANNING_SQL
 from haulstar.plans.reports.safety import SAFETY_SQL
 from haulstar.plans.reports.usage import USAGE_SQL
 from haulstar.plans.sql_text import div
@@ -91,7 +92,7 @@ OD_PIVOT_COLUMNS = [
     "southern_plains", "upper_pacific",
 ]
 
-REPORT_SQL: dict[str, str] = AUDIT_SQL | SAFETY_SQL | {
+REPORT_SQL: dict[str, str] = AUDIT_SQL | PLANNING_SQL | SAFETY_SQL | {
     # executive
     "kpi_summary": f"""
         SELECT count(*) AS total_trips, count(DISTINCT route_id) AS unique_routes,
@@ -361,7 +362,7 @@ REPORT_SQL: dict[str, str] = AUDIT_SQL | SAFETY_SQL | {
         FROM fct_driver_trips GROUP BY 1 ORDER BY 1""",
 }
 
-REPORT_SQL |= AUDIT_SQL | SAFETY_SQL | USAGE_SQL | {
+REPORT_SQL |= AUDIT_SQL | PLANNING_SQL | SAFETY_SQL | USAGE_SQL | {
     "trailer_rankings": """
         SELECT s.trailer_id, t.trailer_number, t.trailer_type, t.length_feet, count(*) AS total_trips,
                sum(s.total_revenue) AS total_revenue, CAST(sum(s.weight_lbs) AS BIGINT) AS total_weight_lbs,

@@ -15,7 +15,7 @@ from haulstar.plans.reference import REFERENCE_QUERIES, reference_sql
 from haulstar.plans.reports.reports_sql import REPORT_SQL
 
 ORDERED = {name for name, sql in REPORT_SQL.items() if "ORDER BY" in sql} | {"facility_city_weights"}
-ORDERED -= {"dock_congestion"}  # orders only within its window
+ORDERED -= {"dock_congestion", "empty_truck_moves"}  # order only within their windows
 QUERIES = {name: getattr(ep, name if name != "build_geography" else "build_cities") for name in REFERENCE_QUERIES}
 
 
