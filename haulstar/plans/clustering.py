@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def facility_city_weights(weights: DataFrame) -> DataFrame:
     return weights.filter(F.col("facility_count") > 0).orderBy(F.desc("weight"), "city_id")
 
 
-#: Cities that the first centers are drawn from.
-SEED_SAMPLE = 10_000
+#: Groups of nearby cities that the first centers are drawn from. There are many more of them than clusters, and few enough to collect.
+SEED_GROUPS = 500
 
 
 def _points(weights: DataFrame, cities: DataFrame) -> DataFrame:
@@ -65,6 +67,21 @@ def _centers_array(centers) -> Column:
                      for i, c in enumerate(centers)])
 
 
+def _seed_groups(points: DataFrame) -> np.ndarray:
+    """Weight, latitude and longitude of up to ``SEED_GROUPS`` groups that cover all cities, from k-means|| seeding.
+
+    Cities without a weight get a trifling one, so that they form groups once the others have theirs.
+    """
+    total = points.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    if not total[1]:
+        raise ValueError("there are no cities to cluster")
+    floor = (total[0] or 1.0) / total[1] * 1e-9
+    places = points.select("weight", F.greatest("weight", F.lit(floor)).alias("mass"), array_to_vector(F.array("latitude", "longitude")).alias("place"))
+    model = KMeans(k=SEED_GROUPS, initMode="k-means||", initSteps=5, maxIter=1, weightCol="mass", featuresCol="place", seed=1).fit(places)
+    weights = dict(model.transform(places).groupBy("prediction").agg(F.sum("weight")).collect())
+    return np.array([(weights.get(i) or 0.0, *center) for i, center in enumerate(model.clusterCenters()) if i in weights])
+
+
 def _first_centers(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """k rows of (weight, latitude, longitude), each drawn by weight × squared distance to those before it."""
     weight, places = sample[:, 0], sample[:, 1:]
@@ -99,12 +116,9 @@ def best_fits(points: DataFrame, ks: list[int], starts: int = 20) -> dict[int, t
     without members loses to those that use all k. A round returns k rows
     for each fit still moving.
     """
-    sample = np.array([tuple(r) for r in points.orderBy(F.xxhash64("city_id")).limit(SEED_SAMPLE)
-                       .select("weight", "latitude", "longitude").collect()])
-    if not len(sample):
-        raise ValueError("there are no cities to cluster")
+    groups = _seed_groups(points)
     runs = [(k, seed) for k in ks for seed in range(starts)]
-    moving = {i: _first_centers(sample, k, np.random.default_rng([k, seed])) for i, (k, seed) in enumerate(runs)}
+    moving = {i: _first_centers(groups, k, np.random.default_rng([k, seed])) for i, (k, seed) in enumerate(runs)}
     settled: dict[int, tuple[bool, float, int, np.ndarray]] = {}
     inertia = dict.fromkeys(moving, np.inf)
     while moving:
