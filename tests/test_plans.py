@@ -119,6 +119,19 @@ def test_child_scans_are_pruned_and_filtered(spark, data_dir):
         assert "IsNotNull(trip_id)" in line
 
 
+def test_trips_meet_their_rollups_before_they_grow_wide(spark, data_dir):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        base = Warehouse(RawSources(spark, f"{data_dir}/sf0.001")).trip_base
+        plan = base._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    by_trip = [node for node in plan.split("\n\n") if ") Exchange" in node and "hashpartitioning(trip_id" in node]
+    assert by_trip and not any("base_rate_per_mile" in node for node in by_trip)
+
+
 def test_top_k_reports_avoid_a_full_sort(wh):
     assert "TakeOrderedAndProject" in _plan(executive.top_lanes(wh))
     assert "TakeOrderedAndProject" in _plan(facilities.detention_hotspots(wh))
