@@ -13,7 +13,7 @@ from haulstar import entrypoints as ep
 from haulstar.operators.quality import Check, list_offenders, run_checks
 from haulstar.plans import jobs
 from haulstar.plans.compare import compare_rows, spark_rows
-from haulstar.plans.refresh import changed_trips, refresh_marts, report_marts, trip_digests
+from haulstar.plans.refresh import TRIP_FACTS, changed_trips, refresh_marts, report_marts, trip_digests
 from haulstar.plans.reports import customers
 from haulstar.plans.warehouse import MARTS, Warehouse
 from haulstar.sources.csv_folder import load_csv_folder
@@ -170,6 +170,18 @@ def test_refresh_finds_changed_trips_and_keeps_other_months(spark, scratch_dir):
         assert folders == {"2024-01-01": second.run_id, "2024-03-01": first.run_id}, name
 
 
+def test_trip_facts_are_stored_without_another_shuffle(spark, scratch_dir, monkeypatch):
+    frame, shuffled = type(spark.range(0)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *given: shuffled.append(df.columns) or hint(df, *given))
+    build = refresh_marts(made_up_snapshots(spark)[0], TableStore(spark, scratch_dir), as_of="2025-06-30")
+    assert build.read("trip_base").columns in shuffled
+    for name in TRIP_FACTS:
+        assert build.read(name).columns not in shuffled, name
+        files = [f.rsplit("/", 2)[1] for f in build.read(name).inputFiles()]
+        assert sorted(files) == ["dispatch_month=2024-01-01", "dispatch_month=2024-02-01", "dispatch_month=2024-03-01"]
+
+
 def test_all_marts_of_a_refresh_equal_a_full_rebuild_and_appear_together(spark, scratch_dir, monkeypatch):
     old, new = made_up_snapshots(spark)
     store = TableStore(spark, scratch_dir)
