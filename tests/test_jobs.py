@@ -170,6 +170,18 @@ def test_refresh_finds_changed_trips_and_keeps_other_months(spark, scratch_dir):
         assert folders == {"2024-01-01": second.run_id, "2024-03-01": first.run_id}, name
 
 
+def test_refresh_takes_the_trip_base_from_stored_sums(spark, scratch_dir):
+    old, new = made_up_snapshots(spark)
+    moved = new.with_tables(delivery_events=new.delivery_events.withColumn("location_city", F.lit("Elsewhere")))
+    assert changed_trips(trip_digests(Warehouse(new)), trip_digests(Warehouse(moved))).count() == 0  # no trip shows the place
+    store = TableStore(spark, scratch_dir)
+    for snapshot in (old, new):
+        build, wanted = refresh_marts(snapshot, store, names=["fct_route_trips"]), Warehouse(snapshot).trip_base
+        sums = [c for c in build.read("trip_digests").columns if c in wanted.columns]
+        assert "fuel_cost_total" in sums and "total_detention_minutes" in sums
+        assert compare_rows(spark_rows(build.read("trip_base")), spark_rows(wanted)) == []
+
+
 def test_trip_facts_are_stored_without_another_shuffle(spark, scratch_dir, monkeypatch):
     frame, shuffled = type(spark.range(0)), []
     hint = frame.hint
