Count stored rows while they are written

Symptom: load_csv_folder read every stored table once more, only to count its rows.
Evidence: On 3.2 million rows the load read 16.2 million in 163 stages; 32 of these stages did nothing but count.
Fix: The write itself counts the rows; only tables stored by month are still counted from their files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2248 -> 1401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 12.91 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10465 -> 4847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.57 -> 77.57 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2527 -> 1271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 12.92 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,11 +117,11 @@ class Run(Build):
         Rows of one partition meet before they are written, else every task
         writes a file for each. ``gathered`` rows come from a table stored by the
         same column without a shuffle between, so they are together already.
+        Rows are counted as they are written; only those of partitions are counted from the files.
         """
-        writer = (df.hint("rebalance", partition_by) if partition_by and not gathered else df).write.mode("errorifexists")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
         folder = f"{self.run_id}/{name}"
         if partition_by:
+            (df if gathered else df.hint("rebalance", partition_by)).write.mode("errorifexists").partitionBy(partition_by).parquet(self.path(name))
             self.tables[name] = StoredTable(df.schema, {folder: 0})
             try:
                 found = self.read(name).groupBy(partition_by).count().collect()
@@ -129,7 +129,9 @@ class Run(Build):
                 found = []
             parts = {f"{folder}/{_partition(partition_by, value)}": n for value, n in found}
         else:
-            parts = {folder: self.store.spark.read.schema(df.schema).parquet(self.path(name)).count()}
+            written = Observation()
+            df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(self.path(name))
+            parts = {folder: written.get["rows"]}
         self.tables[name] = StoredTable(df.schema, {**(kept or {}), **parts})
         return self.read(name)
 

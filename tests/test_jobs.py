@@ -66,6 +66,17 @@ def test_ingest_replaces_by_new_run_and_counts_repeats(spark, data_dir, scratch_
     assert store.read("trips").count() == first["trips"]
 
 
+def test_rows_are_counted_while_they_are_stored(spark, scratch_dir):
+    run = TableStore(spark, scratch_dir).new_run()
+    repeated = spark.createDataFrame([(1, None), (1, None), (None, "x")], "k long, v string")
+    spark.sparkContext.setJobGroup(scratch_dir, "one table")
+    run.write("repeated", repeated)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch_dir)) == 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    run.write("none", repeated.where("k > 1"))
+    assert run.counts == {"repeated": 3, "none": 0}
+
+
 def test_schema_mismatch_is_an_error(spark, scratch_dir):
     path = f"{scratch_dir}/trips.parquet"
     spark.createDataFrame([("T1", 5)], "trip_id string, load_id int").write.parquet(path)
