@@ -205,6 +205,24 @@ def test_trip_facts_are_stored_without_another_shuffle(spark, scratch_dir, monke
         assert sorted(files) == ["dispatch_month=2024-01-01", "dispatch_month=2024-02-01", "dispatch_month=2024-03-01"]
 
 
+def test_trip_facts_take_their_counts_from_the_trip_base(spark, scratch_dir, monkeypatch):
+    frame, grouped = type(spark.range(0)), []
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda df, *by: grouped.append((df.columns, by)) or group(df, *by))
+    store = TableStore(spark, scratch_dir)
+    old, new = made_up_snapshots(spark)
+    undated = trip("T9", "L1") | {"dispatch_date": None}  # made up: a trip without a date lies in a partition of its own
+    new = new.with_tables(trips=new.trips.unionByName(table(spark, "trips", [undated])))
+    for snapshot in (old, new):
+        build = refresh_marts(snapshot, store, as_of="2025-06-30")
+        for name in ("trip_base", *TRIP_FACTS):
+            assert build.tables[name].row_count == build.read(name).count(), name
+        if snapshot is old:
+            counted = [columns for columns, by in grouped if by == ("dispatch_month",)]
+            assert build.read("trip_base").columns in counted
+            assert all(build.read(name).columns not in counted for name in TRIP_FACTS)
+
+
 def test_all_marts_of_a_refresh_equal_a_full_rebuild_and_appear_together(spark, scratch_dir, monkeypatch):
     old, new = made_up_snapshots(spark)
     store = TableStore(spark, scratch_dir)
