@@ -181,6 +181,12 @@ def test_refresh_finds_changed_trips_and_keeps_other_months(spark, scratch_dir):
         assert folders == {"2024-01-01": second.run_id, "2024-03-01": first.run_id}, name
 
 
+def test_changed_trips_carry_their_sums(spark):
+    old, new = (trip_digests(Warehouse(snapshot)) for snapshot in made_up_snapshots(spark))
+    found = changed_trips(old, new, ["fuel_cost_total", "total_detention_minutes"]).drop("months")
+    assert rows(found) == [("T2", None, 300), ("T3", None, None), ("T4", 50.0, None)]
+
+
 def test_refresh_takes_the_trip_base_from_stored_sums(spark, scratch_dir):
     old, new = made_up_snapshots(spark)
     moved = new.with_tables(delivery_events=new.delivery_events.withColumn("location_city", F.lit("Elsewhere")))
