Test CSV values for their types with fewer patterns

Symptom: load_csv_folder spent most of its CPU time on finding column types.
Evidence: Every value, plain text too, was matched with four patterns, and every number was compared digit by digit.
Fix: Text that can't start a number or date skips the patterns, numbers of up to 15 digits skip the comparison, and quotes are counted without a pattern.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2248 -> 1401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 12.91 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10465 -> 4847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.57 -> 77.57 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2527 -> 1271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 12.92 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,13 +33,18 @@ def _digits(number: Column) -> Column:
 def type_tests(value: Column) -> dict[str, Column]:
     """For each type, narrowest first, whether a text can be stored as that type and read back the same."""
     is_long = value.rlike(_WHOLE) & value.try_cast("long").isNotNull() & (value != "-0")
+    # Numbers and dates start with "-", "." or a digit, which stand side by side before ":"; most other text needs no pattern.
+    numeric = (value >= "-") & (value < ":")
+    # A double holds any 15 digits; longer numbers and those with an exponent are compared.
+    short = (F.length(value) <= 15) & ~F.lower(value).contains("e")
     return {
-        "boolean": F.lower(value).isin("true", "false"),
-        "bigint": is_long,
-        "double": value.rlike(_NUMBER) & (is_long | ~value.rlike(_WHOLE) | (value == "-0"))
-        & (_digits(value) == _digits(value.try_cast("double").cast("string"))),
-        "date": value.rlike(_DATE) & value.try_cast("date").isNotNull(),
-        "timestamp_ntz": value.rlike(_MOMENT) & value.try_cast("timestamp_ntz").isNotNull(),
+        "boolean": (F.length(value) <= 5) & F.lower(value).isin("true", "false"),
+        "bigint": numeric & is_long,
+        "double": numeric & value.rlike(_NUMBER) & (short | (
+            (is_long | ~value.rlike(_WHOLE) | (value == "-0"))
+            & (_digits(value) == _digits(value.try_cast("double").cast("string"))))),
+        "date": numeric & (F.length(value) == 10) & value.rlike(_DATE) & value.try_cast("date").isNotNull(),
+        "timestamp_ntz": numeric & (F.length(value) >= 16) & value.rlike(_MOMENT) & value.try_cast("timestamp_ntz").isNotNull(),
         "string": F.lit(True),
     }
 
@@ -60,8 +65,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     A file is read in parallel pieces unless a quoted value in it spans lines,
     which shows by a line with an odd number of quotes.
     """
-    lines = spark.read.text(path)
-    spans_lines = lines.where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).limit(1).count() > 0
+    line, quote = F.col("value"), F.lit('"')
+    odd = line.contains(quote) & ((F.length(line) - F.length(F.replace(line, quote))) % 2 == 1)
+    spans_lines = spark.read.text(path).where(odd).limit(1).count() > 0
     reader = spark.read.options(**_OPTIONS).option("multiLine", spans_lines)
     columns = reader.csv(path).columns
     schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in [*columns, _REJECTED])

@@ -16,7 +16,7 @@ from haulstar.plans.compare import compare_rows, spark_rows
 from haulstar.plans.refresh import TRIP_FACTS, changed_trips, refresh_marts, report_marts, trip_digests
 from haulstar.plans.reports import customers
 from haulstar.plans.warehouse import MARTS, Warehouse
-from haulstar.sources.csv_folder import load_csv_folder
+from haulstar.sources.csv_folder import load_csv_folder, type_tests
 from haulstar.sources.raw import RawSources, SchemaMismatch
 from haulstar.sources.schemas import RAW_SCHEMAS
 from haulstar.sources.store import Run, TableStore
@@ -282,6 +282,17 @@ def test_any_csv_folder_loads_without_losing_anything(spark, scratch_dir):
     assert [r._rejected_record for r in store.read("extra_rejected").collect()] == ["2,3,4"]
 
 
+def test_a_type_fits_only_what_reads_back_the_same(spark):
+    fits = {
+        "tRUE": "boolean", "truest": "", "0": "bigint double", "-0": "double", "007": "", "-": "", ".": "", "/1": "", ":1": "", "+1": "",
+        "5.": "double", "-.5": "double", "123456789012.34": "double", "0.1234567890123456789": "", "9007199254740993": "bigint",
+        "1E3": "double", "1e-400": "", "1e400": "", "9223372036854775808": "", "2024-02-29": "date", "2023-02-29": "", "2024-1-31": "",
+        "2024-01-31 10:00": "timestamp_ntz", "2024-01-31T10:00:00.123456": "timestamp_ntz", "2024-01-31 25:00": "", " 1": "", "\u0661": ""}
+    values = spark.createDataFrame([(v,) for v in fits], "v string")
+    found = values.select("v", *[test.alias(kind) for kind, test in type_tests(F.col("v")).items()]).collect()
+    assert {r.v: " ".join(k for k in r.asDict() if k not in ("v", "string") and r[k]) for r in found} == fits
+
+
 def test_geography_job_stores_cities_and_assignments(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     cities = jobs.build_geography(sources(spark), store)
